@@ -129,6 +129,11 @@ def sums_by_attribute(
     NULL.  ``measures`` maps output name to fact column.
     """
     per_key = sales.groupBy(key).agg(*[F.sum(src).alias(name) for name, src in measures.items()])
+    return sums_from_keys(per_key, dim, key, attributes, list(measures))
+
+
+def sums_from_keys(per_key: DataFrame, dim: DataFrame, key: str, attributes: list[str], measures: list[str]) -> DataFrame:
+    """Second half of :func:`sums_by_attribute`: per-key sums to per-attribute sums."""
     joined = attach_to_keys(per_key, dim, key, attributes, "_matched_key")
     return joined.groupBy(*attributes).agg(*[F.sum(name).cast("bigint").alias(name) for name in measures])
 

@@ -1,0 +1,3 @@
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_year, CAST(SUM(sales_amount) AS BIGINT) AS total_sales,
+       CAST(COUNT(DISTINCT customer_key) AS BIGINT) AS customer_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
