@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header into ``schema``; malformed rows fail the read.
 
-    The header must name the schema's columns in order.
+    The header must name the schema's columns in order.  Spark's reader
+    turns both an empty field and a quoted empty text (``""``) into NULL.
     """
     return (
         spark.read.schema(schema)
@@ -31,7 +32,8 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header into the new folder ``path``.
 
-    NULL is written as an empty field; text keeps its spaces.  The folder
+    NULL is written as an empty field and empty text as ``""``; text keeps
+    its spaces.  The folder
     must not exist yet, so an export never replaces earlier files.
     """
     (
