@@ -10,11 +10,16 @@ way.  :func:`lookup` splits such hot groups:
    can be at most ``buckets`` such keys, so the hot-key list has a proven size
    bound and is broadcast.
 3. Lines of hot keys (and lines with a NULL key, which can never match) get a
-   random salt in ``[0, buckets)``; all other lines get salt 0.
+   salt in ``[0, buckets)`` from a hash of the whole line; all other lines get
+   salt 0.  The salt is a function of the row, so a recomputed task after a
+   lost executor sends every row to the same place again (a random salt would
+   make the stage indeterminate and force Spark to redo all its consumers).
 4. Dimension rows of hot keys are replicated once per salt (at most
    ``buckets * buckets`` extra rows); other dimension rows keep salt 0.
 5. One equi-join on ``(key, salt)``.  Any salt finds its replica, so the
-   result is exact whatever salt a line draws, even if a task is retried.
+   result is exact whatever salt a line gets.  Identical copies of a line
+   share a salt; should such copies alone fill a partition, adaptive
+   execution's skew-join split still divides it.
 
 The dimension side is never broadcast by force: its size grows with the
 business, so Spark's own size check (and AQE at run time) decides.
@@ -67,7 +72,7 @@ def lookup(
     n = buckets or default_buckets(lines)
     hot = F.broadcast(hot_keys(lines, key, n))
 
-    salt_range = F.floor(F.rand(17) * F.lit(n)).cast("int")
+    salt_range = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(n)).cast("int")
     salted_lines = (
         lines.join(hot, F.col(key) == F.col("_hot_key"), "left")
         .withColumn(

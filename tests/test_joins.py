@@ -38,4 +38,5 @@ def test_hot_key_lines_spread_over_salts(spark):
     lines, dim = _lines(spark), _dim(spark)
     salted = lookup(lines, dim, "k", ["name"], buckets=8)
     plan = salted._jdf.queryExecution().optimizedPlan().toString()
-    assert "rand(" in plan and "explode" in plan.lower()
+    assert "xxhash64(" in plan and "explode" in plan.lower()
+    assert "rand(" not in plan
