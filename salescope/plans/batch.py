@@ -67,6 +67,7 @@ BATCH_QUERIES: dict[str, Job] = {
     "product_segment_counts": jobs.product_segment_counts,
     "report_segment_summary": jobs.report_segment_summary,
     "late_arrival_by_month": jobs.late_arrival_by_month,
+    "customer_cohort_retention": jobs.customer_cohort_retention,
     "sales_reconciliation": jobs.sales_reconciliation,
 }
 

@@ -19,6 +19,7 @@ from salescope.operators import (
     approx,
     catalog,
     clustering,
+    cohorts,
     explore,
     forecast,
     measures,
@@ -309,6 +310,11 @@ def segment_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_by_country(t.sales, t.customers, VIP_SALES, MIN_MONTHS)
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort that orders again in each later month."""
+    return cohorts.customer_cohort_retention(load_star(spark, source_dir).sales)
+
+
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value cluster of each customer from recency, frequency and spend."""
     t = load_star(spark, source_dir)
