@@ -165,20 +165,24 @@ def category_yoy(sales: DataFrame, products: DataFrame) -> DataFrame:
 def category_monthly_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units and distinct orders per (category, month) of dated lines.
 
-    Distinct orders cannot be summed across products, so lines are first
-    reduced to one row per (product, month, order) and then matched to the
-    catalogue with the skew-safe lookup before counting orders per category.
+    Lines are matched to the catalogue with the skew-safe lookup, carrying
+    only the five columns used.  Distinct orders cannot be summed across
+    products, so the matched lines are reduced to one row per (category,
+    month, order), which combines map-side, and those rows are then counted
+    per (category, month).
     """
+    lines = dated(sales).select(
+        "product_key", "order_number", month_start("order_date").alias("month"), "sales_amount", "quantity"
+    )
     per_order = (
-        dated(sales)
-        .groupBy("product_key", month_start("order_date").alias("month"), "order_number")
+        lookup(lines, products, "product_key", ["category"])
+        .groupBy("category", "month", "order_number")
         .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_qty"))
     )
-    joined = lookup(per_order, products, "product_key", ["category"])
-    return joined.groupBy("category", "month").agg(
+    return per_order.groupBy("category", "month").agg(
         F.sum("_sales").cast("bigint").alias("total_sales"),
         F.sum("_qty").cast("bigint").alias("total_quantity"),
-        F.countDistinct("order_number").cast("bigint").alias("total_orders"),
+        F.count("order_number").cast("bigint").alias("total_orders"),
     )
 
 
