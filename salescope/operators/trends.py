@@ -206,3 +206,31 @@ def late_arrival_by_month(sales: DataFrame, late_after_days: int = 30) -> DataFr
         )
         .orderBy("month")
     )
+
+
+def shipping_performance_by_month(sales: DataFrame) -> DataFrame:
+    """Days to ship and late shipments of the dated lines, per order month.
+
+    ``shipped_lines`` have a shipping date; ``avg_days_to_ship`` and
+    ``max_days_to_ship`` are over those lines (days from order to shipping).
+    A line is late when it shipped after its due date; ``late_orders``
+    counts the distinct orders with a late line.  Repeated lines count each
+    time, as every other per-line measure here does.  One aggregation keyed
+    on the month: the sums combine map-side, and the distinct order count is
+    shuffled on (month, order), so a busy month still spreads out.
+    """
+    ship_days = F.datediff(F.col("shipping_date"), F.col("order_date"))
+    late = F.col("shipping_date") > F.col("due_date")
+    return (
+        dated(sales)
+        .groupBy(month_start("order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("total_lines"),
+            F.count("shipping_date").cast("bigint").alias("shipped_lines"),
+            (F.sum(ship_days).cast("double") / F.count(ship_days)).alias("avg_days_to_ship"),
+            F.max(ship_days).cast("bigint").alias("max_days_to_ship"),
+            F.count_if(late).cast("bigint").alias("late_lines"),
+            F.countDistinct(F.when(late, F.col("order_number"))).cast("bigint").alias("late_orders"),
+        )
+        .orderBy("month")
+    )

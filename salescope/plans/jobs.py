@@ -272,6 +272,11 @@ def late_arrival_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.late_arrival_by_month(load_star(spark, source_dir).sales)
 
 
+def shipping_performance_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days to ship and late shipments per order month."""
+    return trends.shipping_performance_by_month(load_star(spark, source_dir).sales)
+
+
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve-month sales forecast per category."""
     t = load_star(spark, source_dir)

@@ -200,3 +200,21 @@ def test_empty_input(spark, star):
     assert rows(shares.category_share(empty, products)) == []
     assert rows(reports.customer_report(empty, customers, AS_OF)) == []
     assert rows(explore.order_date_range(empty)) == [(None, None, None)]
+
+
+def test_shipping_performance(spark):
+    rows = [
+        # order, shipped, due: on time, late, not shipped, late repeat of the same order, undated
+        dict(order_number="A", order_date=D("2024-01-05"), shipping_date=D("2024-01-10"), due_date=D("2024-01-20")),
+        dict(order_number="B", order_date=D("2024-01-06"), shipping_date=D("2024-01-30"), due_date=D("2024-01-20")),
+        dict(order_number="C", order_date=D("2024-01-31"), shipping_date=None, due_date=D("2024-02-10")),
+        dict(order_number="B", order_date=D("2024-01-06"), shipping_date=D("2024-01-30"), due_date=D("2024-01-20")),
+        dict(order_number="D", order_date=D("2024-02-01"), shipping_date=D("2024-02-01"), due_date=None),
+        dict(order_number="E", order_date=None, shipping_date=None, due_date=None),
+    ]
+    sales = _frame(spark, FACT_SALES, rows)
+    got = [tuple(r) for r in trends.shipping_performance_by_month(sales).collect()]
+    assert got == [
+        (D("2024-01-01"), 4, 3, (5 + 24 + 24) / 3, 24, 2, 1),
+        (D("2024-02-01"), 1, 1, 0.0, 0, 0, 0),
+    ]
