@@ -23,6 +23,7 @@ from salescope.operators import (
     explore,
     forecast,
     measures,
+    pareto,
     profiling,
     quality,
     ranking,
@@ -298,6 +299,12 @@ def country_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return shares.country_share(t.sales, t.customers)
 
 
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pareto class (A, B or C) of each sold product by its running share of sales."""
+    t = load_star(spark, source_dir)
+    return pareto.product_abc_classes(t.sales, t.products)
+
+
 def cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products per cost band."""
     return segments.cost_segments(load_star(spark, source_dir).products)

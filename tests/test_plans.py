@@ -34,9 +34,16 @@ def test_kpi_report_scans_the_fact_table_once(spark, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_report_view", "product_yoy", "category_share", "revenue_by_customer", "fewest_order_customers", "sales_quality_audit", "margin_by_category"],
+    ["customer_report_view", "product_yoy", "category_share", "revenue_by_customer", "fewest_order_customers", "sales_quality_audit", "margin_by_category", "product_abc_classes", "category_monthly_sales"],
 )
 def test_no_python_rows_or_cartesian_products(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_abc_running_total_runs_per_range(spark, folder):
+    plan = _plan(jobs.product_abc_classes(spark, folder))
+    # The window over the products is partitioned by range, not global.
+    per_product = [line for line in plan.splitlines() if "Window [sum(total_sales" in line]
+    assert per_product and all("windowspecdefinition(_range" in line for line in per_product)
