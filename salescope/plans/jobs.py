@@ -327,6 +327,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return cohorts.customer_cohort_retention(load_star(spark, source_dir).sales)
 
 
+def new_vs_returning_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers ordering for the first time versus again, and their sales, per month."""
+    return cohorts.new_vs_returning_by_month(load_star(spark, source_dir).sales)
+
+
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value cluster of each customer from recency, frequency and spend."""
     t = load_star(spark, source_dir)

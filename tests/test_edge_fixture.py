@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from salescope.operators import explore, measures, ranking, reports, segments, shares, trends
+from salescope.operators import cohorts, explore, measures, ranking, reports, segments, shares, trends
 from salescope.sources.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 
 AS_OF = dt.date(2025, 1, 15)
@@ -218,3 +218,18 @@ def test_shipping_performance(spark):
         (D("2024-01-01"), 4, 3, (5 + 24 + 24) / 3, 24, 2, 1),
         (D("2024-02-01"), 1, 1, 0.0, 0, 0, 0),
     ]
+
+
+def test_new_vs_returning(spark):
+    lines = [
+        # customer 1: new in January (two lines), back in March; customer 2: new in March,
+        # one line without an amount; an undated line and a line with no customer are left out
+        dict(order_number="A", customer_key=1, order_date=D("2024-01-05"), sales_amount=10),
+        dict(order_number="A", customer_key=1, order_date=D("2024-01-05"), sales_amount=5),
+        dict(order_number="B", customer_key=1, order_date=D("2024-03-02"), sales_amount=7),
+        dict(order_number="C", customer_key=2, order_date=D("2024-03-09"), sales_amount=None),
+        dict(order_number="D", customer_key=2, order_date=None, sales_amount=100),
+        dict(order_number="E", customer_key=None, order_date=D("2024-03-01"), sales_amount=100),
+    ]
+    got = [tuple(r) for r in cohorts.new_vs_returning_by_month(_frame(spark, FACT_SALES, lines)).collect()]
+    assert got == [(D("2024-01-01"), 1, 0, 15, 0), (D("2024-03-01"), 1, 1, 0, 7)]
