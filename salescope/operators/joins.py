@@ -8,14 +8,18 @@ way.  :func:`lookup` splits such hot groups:
 1. Count lines per key (map-side combined, so the hot key costs nothing).
 2. A key is *hot* when it holds at least ``1 / buckets`` of all lines.  There
    can be at most ``buckets`` such keys, so the hot-key list has a proven size
-   bound and is broadcast.
-3. Lines of hot keys (and lines with a NULL key, which can never match) get a
-   salt in ``[0, buckets)`` from a hash of the whole line; all other lines get
-   salt 0.  The salt is a function of the row, so a recomputed task after a
-   lost executor sends every row to the same place again (a random salt would
-   make the stage indeterminate and force Spark to redo all its consumers).
-4. Dimension rows of hot keys are replicated once per salt (at most
-   ``buckets * buckets`` extra rows); other dimension rows keep salt 0.
+   bound and is broadcast.  Each hot key gets as many salts as the number of
+   ``1 / buckets`` shares of the lines it holds (rounded up, at most
+   ``buckets``), so each salted piece is about one partition's worth.
+3. Lines of hot keys get a salt in ``[0, salts)`` from a hash of the whole
+   line, lines with a NULL key (which can never match) one in
+   ``[0, buckets)``; all other lines get salt 0.  The salt is a function of
+   the row, so a recomputed task after a lost executor sends every row to the
+   same place again (a random salt would make the stage indeterminate and
+   force Spark to redo all its consumers).
+4. Dimension rows of hot keys are replicated once per salt of their key; the
+   salts of all hot keys add up to less than ``2 * buckets``, so that is also
+   the bound on the replicas.  Other dimension rows keep salt 0.
 5. One equi-join on ``(key, salt)``.  Any salt finds its replica, so the
    result is exact whatever salt a line gets.  Identical copies of a line
    share a salt; should such copies alone fill a partition, adaptive
@@ -45,11 +49,17 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def hot_keys(lines: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Non-null keys holding at least ``1 / buckets`` of the lines (at most ``buckets`` rows)."""
+    """Non-null keys holding at least ``1 / buckets`` of the lines (at most ``buckets`` rows).
+
+    ``_hot_key`` is the key and ``_salts`` the number of ``1 / buckets``
+    shares of the lines it holds, rounded up and at most ``buckets``.
+    """
     counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
+    shares = F.ceil(F.col("_rows") * F.lit(buckets) / total)
     return counts.filter(F.col(key).isNotNull() & (F.col("_rows") * F.lit(buckets) >= total)).select(
-        F.col(key).alias("_hot_key")
+        F.col(key).alias("_hot_key"),
+        F.least(shares, F.lit(buckets)).cast("int").alias("_salts"),
     )
 
 
@@ -72,23 +82,26 @@ def lookup(
     n = buckets or default_buckets(lines)
     hot = F.broadcast(hot_keys(lines, key, n))
 
-    salt_range = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(n)).cast("int")
+    line_hash = F.xxhash64(*[F.col(c) for c in lines.columns])
     salted_lines = (
         lines.join(hot, F.col(key) == F.col("_hot_key"), "left")
         .withColumn(
             "_line_salt",
-            F.when(F.col("_hot_key").isNotNull() | F.col(key).isNull(), salt_range).otherwise(F.lit(0)),
+            F.when(F.col(key).isNull(), F.pmod(line_hash, F.lit(n)))
+            .when(F.col("_hot_key").isNotNull(), F.pmod(line_hash, F.col("_salts")))
+            .otherwise(F.lit(0))
+            .cast("int"),
         )
-        .drop("_hot_key")
+        .drop("_hot_key", "_salts")
     )
 
     wanted = [c for c in columns if c != key]
     dim_side = dim.select(F.col(key).alias("_dim_key"), *[F.col(c) for c in wanted])
-    replicas = F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    replicas = F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
     salted_dim = (
         dim_side.join(hot, F.col("_dim_key") == F.col("_hot_key"), "left")
         .withColumn("_dim_salt", F.explode(replicas))
-        .drop("_hot_key")
+        .drop("_hot_key", "_salts")
     )
 
     joined = salted_lines.join(

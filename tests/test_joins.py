@@ -29,9 +29,19 @@ def test_lookup_equals_plain_left_join(spark):
 
 def test_hot_keys_are_bounded(spark):
     lines = _lines(spark)
-    hot = [r[0] for r in hot_keys(lines, "k", 8).collect()]
-    assert hot == [1]
-    assert len([r for r in hot_keys(lines, "k", 1000).collect()]) <= 1000
+    hot = [tuple(r) for r in hot_keys(lines, "k", 8).collect()]
+    # key 1 holds 600 of 1702 lines: 2.8 shares of 1/8, so 3 salts
+    assert hot == [(1, 3)]
+    many = hot_keys(lines, "k", 1000).collect()
+    assert len(many) <= 1000
+    assert sum(r["_salts"] for r in many) < 2 * 1000
+
+
+def test_lookup_is_exact_with_many_buckets(spark):
+    lines, dim = _lines(spark), _dim(spark)
+    got = lookup(lines, dim, "k", ["name"], matched_key_as="dim_k", buckets=1000)
+    plain = lines.join(dim.withColumnRenamed("k", "dim_k"), F.col("k") == F.col("dim_k"), "left").select("k", "v", "name", "dim_k")
+    assert as_bag(got.select("k", "v", "name", "dim_k").collect()) == as_bag(plain.collect())
 
 
 def test_hot_key_lines_spread_over_salts(spark):
