@@ -52,10 +52,13 @@ def hot_keys(lines: DataFrame, key: str, buckets: int) -> DataFrame:
     """Non-null keys holding at least ``1 / buckets`` of the lines (at most ``buckets`` rows).
 
     ``_hot_key`` is the key and ``_salts`` the number of ``1 / buckets``
-    shares of the lines it holds, rounded up and at most ``buckets``.
+    shares of the lines it holds, rounded up and at most ``buckets``.  The
+    number of lines is a plain count (one row per task reaches the final
+    sum), not a sum over the per-key counts, which would need its own
+    shuffle by key.
     """
     counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
+    total = lines.select(F.count(F.lit(1))).scalar()
     shares = F.ceil(F.col("_rows") * F.lit(buckets) / total)
     return counts.filter(F.col(key).isNotNull() & (F.col("_rows") * F.lit(buckets) >= total)).select(
         F.col(key).alias("_hot_key"),
