@@ -63,6 +63,8 @@ class Codec:
 
     def merge(self, words: list[str]) -> dict[str, bytes]:
         """Packed token ids of distinct words, found through one index of pair occurrences."""
+        if not words:
+            return {}
         raw = [word.encode() for word in words]
         symbol = np.append(self.byte_ids[np.frombuffer(b"\xff".join([*raw, b""]), dtype=np.uint8)], -1)
         ends = np.cumsum([len(r) + 1 for r in raw]) - 1
@@ -114,9 +116,18 @@ class Codec:
 
     def learn(self, kind: int, fragments: set[str]) -> None:
         """Add fragments of text to those known; of kind 1 are those that follow a space."""
-        split = {f: self.words.findall(" " + f if kind else f) for f in fragments}
-        packed = self.merge(list(set(chain.from_iterable(split.values()))))
-        self.fragments[kind].update((f, b"".join([packed[w] for w in words])) for f, words in split.items())
+        lead = " " if kind else ""
+        words: set[str] = set()
+        several = {}
+        for fragment in fragments:
+            found = self.words.findall(lead + fragment)
+            words.update(found)
+            if len(found) != 1:
+                several[fragment] = found
+        packed = self.merge(list(words))
+        self.fragments[kind].update(
+            (f, b"".join([packed[w] for w in several[f]]) if f in several else packed[lead + f]) for f in fragments
+        )
 
     def cut(self, text: str | None) -> list:
         """Special tokens' packed ids, and runs of fragments of which all but the first follow a space.
