@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 #: How the tokenizer splits text into words before merging.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Encoded fragments that a task keeps for reuse; encoding starts anew beyond it.
-KEPT_FRAGMENTS = 500_000
+KEPT_FRAGMENTS = 400_000
 DOUBLE_SPACE = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ROWS = 256

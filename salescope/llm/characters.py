@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: Symbols of the alphabet; 0 stands for a text's edge and 1 for every character outside it.
 BITS = 6
 SIZE = 1 << BITS
-_CHARS = 1 << 21
+_CHARS = 1 << 20
 
 
 def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,8 @@ COMMON_SHARE = 2.0**-18
 ENDINGS = 1024
 SMOOTHING = 0.1
 END = np.uint64(0x1F83D9ABFB41BD6B)
+#: Tokens that a task counts before it sends the counts on.
+COUNTED_TOKENS = 1 << 21
 #: Tokens that one batch of texts to train on holds, with padding.
 BATCH_TOKENS = 1 << 18
 
@@ -39,14 +41,23 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         yield at, np.insert(words, after, END), counts + 1, np.insert(endings, after, ENDINGS)
 
 
+def _counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    words, first, count = np.unique(np.concatenate([w for w, _ in found]), return_index=True, return_counts=True)
+    ending = np.concatenate([e for _, e in found])[first]
+    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(ending), pa.array(count)], ["word", "ending", "n"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found, held = [], 0
     for batch in batches:
-        found = [(w, e) for _, w, _, e in _tokens(batch.column(0))]
-        if not found:
-            continue
-        words, first, count = np.unique(np.concatenate([w for w, _ in found]), return_index=True, return_counts=True)
-        ending = np.concatenate([e for _, e in found])[first]
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(ending), pa.array(count)], ["word", "ending", "n"])
+        for _, words, _, endings in _tokens(batch.column(0)):
+            found.append((words, endings))
+            held += len(words)
+            if held >= COUNTED_TOKENS:
+                yield _counted(found)
+                found, held = [], 0
+    if found:
+        yield _counted(found)
 
 
 @dataclass

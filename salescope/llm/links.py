@@ -6,16 +6,27 @@ to one task or to the driver.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDGE_SCHEMA = "node long, peer long"
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the files of shuffles that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may otherwise be long after a large
+    intermediate result was last needed.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def forest(nodes: np.ndarray, peers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce links to at most one per node: each node with the smallest node it reaches."""
     ids, codes = np.unique(np.concatenate([nodes, peers]), return_inverse=True)

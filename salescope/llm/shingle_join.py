@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.links import EDGE_SCHEMA, components, edge_batch, forest, in_blocks, whole_groups
+from salescope.llm.links import EDGE_SCHEMA, components, edge_batch, forest, in_blocks, release_shuffles, whole_groups
 from salescope.llm.text_hashes import mix, shingle_sets
 
 BAND_GROWTH = 1.3
@@ -29,7 +29,7 @@ SHARED_PASSAGE = 48
 #: What a false candidate costs, in index entries.
 CANDIDATE_COST = 100
 #: Index entries that a task combines before it sends them on.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Shingles that one block of documents to compare holds.
 BLOCK_SHINGLES = 1 << 18
 
@@ -303,8 +303,9 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     known = docs.where("doc_id is not null")
 
     entries = known.select("text").mapInArrow(_index(share, words), "entry long, node long")
-    ties = entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(_tie, EDGE_SCHEMA)
-    groups = components(ties)
+    groups = components(entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(_tie, EDGE_SCHEMA))
+    del entries
+    release_shuffles(docs.sparkSession)
 
     first = (
         sets.where("doc_id is not null and set_id is not null")
