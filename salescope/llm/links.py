@@ -7,6 +7,7 @@ to one task or to the driver.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so when the driver collects garbage, which may otherwise be long after a large
     intermediate result was last needed.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first collection frees can hold the last reference to a shuffle
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def forest(nodes: np.ndarray, peers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
