@@ -73,6 +73,7 @@ def lookup(
     columns: Sequence[str] = (),
     matched_key_as: str | None = None,
     buckets: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``lines`` to ``dim`` on ``key``, keeping every line exactly once.
 
@@ -80,10 +81,12 @@ def lookup(
     of ``lines`` plus the requested dimension ``columns`` (NULL when the line
     has no match) and, if ``matched_key_as`` is given, the dimension's copy of
     the key under that name: NULL for lines whose key is NULL or unknown, so
-    that all unmatched lines form one group when grouped on it.
+    that all unmatched lines form one group when grouped on it.  Frequent keys
+    are counted in ``counted`` if ``lines`` is itself the outcome of a join, so
+    that the join is not planned again for the count.
     """
     n = buckets or default_buckets(lines)
-    hot = F.broadcast(hot_keys(lines, key, n))
+    hot = F.broadcast(hot_keys(lines if counted is None else counted, key, n))
 
     line_hash = F.xxhash64(*[F.col(c) for c in lines.columns])
     salted_lines = (

@@ -32,7 +32,7 @@ from salescope.operators import (
     shares,
     trends,
 )
-from salescope.plans.outputs import new_run_id, table_location
+from salescope.plans.outputs import new_run_id, publish, published, table_location
 from salescope.sources import load_star
 from salescope.sources.catalog_feed import classify_feed_lines
 from salescope.sources.csv_io import export_csv, load_csv
@@ -394,14 +394,10 @@ def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = quality.flag_orphans(t.sales, t.customers, t.products)
     orphan = F.col("unknown_product") | F.col("unknown_customer")
     path = table_location(spark, "orphan_sales_lines", source_dir, "sales_lines")
-    (
-        flagged.withColumn("line_status", F.when(orphan, "quarantine").otherwise("clean"))
-        .write.mode("overwrite")
-        .partitionBy("line_status")
-        .parquet(path)
-    )
+    marked = flagged.withColumn("line_status", F.when(orphan, "quarantine").otherwise("clean"))
+    marked.write.mode("overwrite").partitionBy("line_status").parquet(path)
     columns = [f.name for f in FACT_SALES.fields] + ["unknown_product", "unknown_customer"]
-    return spark.read.parquet(path).filter(F.col("line_status") == "quarantine").select(*columns)
+    return spark.read.schema(marked.schema).parquet(path).filter(F.col("line_status") == "quarantine").select(*columns)
 
 
 def clean_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -466,13 +462,14 @@ def load_product_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog_path = table_location(spark, "load_product_catalog", source_dir, "products")
     quarantine_path = table_location(spark, "load_product_catalog", source_dir, "quarantine")
 
-    classify_feed_lines(feed).write.mode("overwrite").partitionBy("status").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    classified = classify_feed_lines(feed)
+    classified.write.mode("overwrite").partitionBy("status").parquet(staged_path)
+    staged = spark.read.schema(classified.schema).parquet(staged_path)
     staged.filter(F.col("status") == "invalid").select("file_name", "line_number", "line").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
-    catalog.latest_from_valid(staged.filter(F.col("status") == "valid")).write.mode("overwrite").parquet(catalog_path)
-    return spark.read.schema(DIM_PRODUCTS).parquet(catalog_path)
+    publish(catalog.latest_from_valid(staged.filter(F.col("status") == "valid")), catalog_path)
+    return spark.read.schema(DIM_PRODUCTS).parquet(published(spark, catalog_path))
 
 
 def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
+from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "salescope.output.dir"
 
@@ -24,7 +26,9 @@ def output_root(spark: SparkSession) -> str:
         return configured
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
-        shared = spark.sparkContext.getCheckpointDir()
+        # Spark adds a folder of its own for each session, which a restart would not find.
+        own = spark.sparkContext.getCheckpointDir()
+        shared = own and os.path.dirname(own.rstrip("/"))
     if not shared:
         raise RuntimeError(
             f"No output location: set '{OUTPUT_DIR_SETTING}' or 'spark.checkpoint.dir' to a shared folder"
@@ -34,7 +38,8 @@ def output_root(spark: SparkSession) -> str:
 
 def source_tag(source_dir: str) -> str:
     """Short stable tag of a source folder, so outputs of different sources never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    place = source_dir.rstrip("/") if urlparse(source_dir).scheme else os.path.abspath(source_dir)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
 
 
 def table_location(spark: SparkSession, job: str, source_dir: str, table: str) -> str:
@@ -42,6 +47,31 @@ def table_location(spark: SparkSession, job: str, source_dir: str, table: str) -
     return os.path.join(output_root(spark), job, source_tag(source_dir), table)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The table's own file system and its path there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it lies."""
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
+def publish(table: DataFrame, path: str) -> None:
+    """Write a new version of the table at ``path``; readers find the old one until it is complete."""
+    table.write.mode("errorifexists").parquet(f"{path}/version-{time.time_ns():020d}-{new_run_id()}")
+
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``, if there is one."""
+    files, place = _file_system(spark, path)
+    found = [str(s.getPath().toString()) for s in files.listStatus(place)] if files.exists(place) else []
+    complete = [v for v in found if files.exists(_file_system(spark, f"{v}/_SUCCESS")[1])]
+    return max(complete, default=None)
+
+
 def new_run_id() -> str:
     """Identifier of one run, unique across runs and machines."""
     return uuid.uuid4().hex

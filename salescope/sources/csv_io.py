@@ -14,14 +14,18 @@ from pyspark.sql import types as T
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header into ``schema``; malformed rows fail the read.
 
-    The header must name the schema's columns in order.  Spark's reader
-    turns both an empty field and a quoted empty text (``""``) into NULL.
+    The header must name the schema's columns in order.  An empty field is
+    NULL, a quoted empty text (``""``) is empty text, and quoted text may hold
+    line breaks.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("nullValue", "\u0001")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")

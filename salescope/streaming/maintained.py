@@ -11,14 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions import month_start
 from salescope.operators import reports, shares, trends
 from salescope.operators.measures import sums_from_keys
-from salescope.plans.outputs import table_location
+from salescope.plans.outputs import publish, published, table_location
 from salescope.sources import load_star
 from salescope.streaming.sources import order_line_stream
 
@@ -46,7 +45,7 @@ def maintain(
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the streaming ``aggregate`` and overwrite ``result_path`` with ``finish(aggregate)`` each batch.
+    """Start the streaming ``aggregate`` and publish ``finish(aggregate)`` at ``result_path`` each batch.
 
     Complete output mode hands every batch the whole aggregate, so each
     batch rewrites the result from state alone; a batch replayed after a
@@ -54,7 +53,7 @@ def maintain(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_path)
+        publish(finish(batch), result_path)
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -70,10 +69,8 @@ def maintain(
 
 def read_result(spark: SparkSession, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str) -> DataFrame:
     """The maintained result; before any line arrived, the result of no lines."""
-    try:
-        return spark.read.parquet(result_path)
-    except AnalysisException:
-        return finish(spark.createDataFrame([], aggregate.schema))
+    newest = published(spark, result_path)
+    return spark.read.parquet(newest) if newest else finish(spark.createDataFrame([], aggregate.schema))
 
 
 # ---------------------------------------------------------------- aggregates

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.plans.outputs import is_file
 from salescope.sources.tables import FACT_SALES
 
 
-def _is_local_file(path: str) -> bool:
-    parsed = urlparse(path)
-    local = parsed.scheme in ("", "file")
-    return local and os.path.isfile(parsed.path if parsed.scheme else path)
-
-
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order lines as a stream, file by file in arrival (modification time) order.
 
@@ -25,7 +17,7 @@ def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     reader = spark.readStream.schema(FACT_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_local_file(source):
-        folder, name = os.path.split(os.path.abspath(source))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if is_file(spark, source):
+        folder, _, name = source.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.option("pathGlobFilter", "*.parquet").parquet(source)
