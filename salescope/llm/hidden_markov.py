@@ -30,7 +30,7 @@ END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Tokens that a task counts before it sends the counts on.
 COUNTED_TOKENS = 1 << 21
 #: Tokens that one batch of texts to train on holds, with padding.
-BATCH_TOKENS = 1 << 18
+BATCH_TOKENS = 1 << 19
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -162,7 +162,7 @@ def _padded(texts: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray, np
 
 
 def forward(model: Model, table: np.ndarray, lengths: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-    """Scaled forward recursion: each text's log10 likelihood, and the scaled state weights if kept."""
+    """Scaled forward recursion: each text's log10 likelihood, or what the backward recursion needs."""
     steps, n = table.shape
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")
     total = np.zeros(n)
@@ -174,9 +174,10 @@ def forward(model: Model, table: np.ndarray, lengths: np.ndarray, keep: bool = F
         now = (now[:m] @ model.move if t else now[:m]) * model.emit[table[t, :m]]
         scale = now.sum(axis=1)
         now /= scale[:, None]
-        total[:m] += np.log10(scale)
         if keep:
             weights[t, :m], scales[t, :m] = now, scale
+        else:
+            total[:m] += np.log10(scale)
     return total, weights, scales
 
 
@@ -188,8 +189,9 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
         _, weights, scales = forward(model, table, lengths, keep=True)
         steps, n = table.shape
         back = np.ones((n, states))
+        active = np.searchsorted(-lengths, -np.arange(steps), side="left")
         for t in range(steps - 1, -1, -1):
-            m = int(np.count_nonzero(lengths > t))
+            m = active[t]
             if t:
                 seen = back[:m] * model.emit[table[t, :m]] / scales[t, :m, None]
                 move += model.move * (weights[t - 1, :m].T @ seen)
@@ -198,9 +200,9 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
                 back[:m] = seen @ model.move.T
         start += weights[0].sum(axis=0)
         inside = np.arange(steps)[:, None] < lengths
-        symbols, found = table[inside], weights[inside]
+        symbols, found = table[inside].astype(np.intp), np.ascontiguousarray(weights[inside].T)
         for s in range(states):
-            emit[:, s] += np.bincount(symbols, weights=found[:, s], minlength=len(emit))
+            emit[:, s] += np.bincount(symbols, weights=found[s], minlength=len(emit))
     return start, move, emit
 
 
