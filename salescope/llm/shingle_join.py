@@ -5,7 +5,9 @@ segment, because they differ in fewer elements than there are segments. How the
 universe is cut depends on the size band of the sets. A band either indexes each
 segment's subset as it is, or half as many segments with their one-deletion
 neighbourhoods, whichever is estimated to cost less. Documents that share an index
-entry form candidate groups, and each group is compared exactly, in blocks.
+entry form candidate groups. Passages that many texts share can chain unrelated ones into
+large groups, so parity sketches, an eighth of a byte for each shingle, first split a group
+into those that can be similar. Each remaining group is compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ CANDIDATE_COST = 100
 CHUNK = 1 << 20
 #: Shingles that one block of documents to compare holds.
 BLOCK_SHINGLES = 1 << 18
+#: Bits of the sketches that one block of documents holds.
+BLOCK_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -168,16 +172,82 @@ def _node(set_id: int, band: Band) -> int:
     return int(mix(np.array([set_id], dtype=np.int64).view(np.uint64) + np.uint64(band.number + 1)).view(np.int64)[0])
 
 
+def _bits(band: Band) -> int:
+    """Length of a sketch in a band: a power of two, and no less than the sets' size."""
+    return max(64, 1 << (band.high - 1).bit_length())
+
+
+def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit, as 64-bit words.
+
+    Shingles that two sets share cancel out, so their sketches differ in no more bits than
+    the sets differ in shingles. Combining both halves of a sketch by exclusive or gives the
+    sketch of half the length.
+    """
+    places = (mix(shingles ^ np.uint64(0x2545F4914F6CDD1D)) & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(places, minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def _folded(words: np.ndarray, bits: int) -> np.ndarray:
+    while len(words) * 64 > bits:
+        words = words[: len(words) // 2] ^ words[len(words) // 2 :]
+    return words
+
+
+_NODES = pa.schema(
+    [("node", pa.int64()), ("set_id", pa.int64()), ("doc_id", pa.int64()), ("most", pa.int64())]
+    + [("n_shingles", pa.int64()), ("own", pa.bool_()), ("at_once", pa.int64()), ("sketch", pa.binary())]
+)
+
+
 def _nodes(similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each set once for each of its bands, with how many to compare at once and its sketch there."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (_node(set_id, band), set_id, doc_id, max(8, min(512, BLOCK_SHINGLES // band.high)))
-                for set_id, doc_id, size in zip(*(c.to_pylist() for c in batch.columns))
-                for band in bands_of(size, similarity)
-            ]
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "set_id", "doc_id", "most"])
+            rows = []
+            for set_id, doc_id, size, words in zip(*(c.to_pylist() for c in batch.columns)):
+                for i, band in enumerate(bands_of(size, similarity)):
+                    bits = _bits(band)
+                    most, at_once = (max(8, min(n, held)) for n, held in ((512, BLOCK_SHINGLES // band.high), (1024, BLOCK_BITS // bits)))
+                    folded = _folded(np.frombuffer(words, np.uint64), bits).tobytes()
+                    rows.append((_node(set_id, band), set_id, doc_id, most, size, i == 0, at_once, folded))
+            columns = list(zip(*rows)) or [()] * len(_NODES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _NODES)], schema=_NODES)
+
+    return run
+
+
+def _can_be_similar(similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Link the nodes of each pair of blocks whose sketches do not rule out that they are similar.
+
+    Two sets that are both at home in the band below are compared there, and not again here.
+    """
+    less, more = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, ["component", "low", "high"]):
+            ids, blocks, sizes, own = (table[c].to_numpy() for c in ("node", "block", "n_shingles", "own"))
+            low, high = table["low"].to_numpy(), table["high"].to_numpy()
+            nodes, peers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                first, second = (lo + np.flatnonzero(blocks[lo:hi] == side[lo]) for side in (low, high))
+                if not len(first) or not len(second):
+                    continue
+                words = np.frombuffer(b"".join(table["sketch"].slice(lo, hi - lo).to_pylist()), np.uint64).reshape(hi - lo, -1)
+                right = np.ascontiguousarray(words[second - lo].T)
+                a, b = [], []
+                for i in first:
+                    differing = np.bitwise_count(right ^ words[i - lo][:, None]).sum(axis=0, dtype=np.int64)
+                    near = second[(differing * more <= less * (sizes[i] + sizes[second])) & (own[i] | own[second])]
+                    a.append(np.full(len(near), ids[i]))
+                    b.append(ids[near])
+                a, b = np.concatenate(a), np.concatenate(b)
+                a, b = forest(a[a != b], b[a != b])
+                nodes.append(a)
+                peers.append(b)
+            yield edge_batch(np.concatenate(nodes), np.concatenate(peers))
 
     return run
 
@@ -197,14 +267,18 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield edge_batch(*forest(a, b))
 
 
-def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sets(words: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            sketches: list[bytes | None] = [None] * batch.num_rows
             for i, shingles in shingle_sets(batch.column(1), words):
-                sizes[i], ids[i] = len(shingles), _set_id(shingles)
+                if len(shingles):
+                    sizes[i], ids[i] = len(shingles), _set_id(shingles)
+                    sketches[i] = sketch(shingles, _bits(bands_of(len(shingles), similarity)[-1])).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(ids, mask=sizes == 0)], ["doc_id", "n_shingles", "set_id"]
+                [batch.column(0), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
     return run
@@ -294,12 +368,13 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     Repeated rows come back as often as they came, and an empty table gives no rows. A row
     with a null ``doc_id`` is linked with nothing and has a null component.
 
-    Equal sets are reduced to one before anything is compared. No candidate is dropped:
-    groups too large for one task are compared in pairs of blocks.
+    Equal sets are reduced to one before anything is compared. No candidate is dropped
+    unless its sketch proves that it is not similar: groups too large for one task are
+    compared in pairs of blocks.
     """
     share = Fraction(str(similarity))
     docs = docs.select("doc_id", "text")
-    sets = docs.mapInArrow(_sets(words), "doc_id long, n_shingles long, set_id long").checkpoint()
+    sets = docs.mapInArrow(_sets(words, share), "doc_id long, n_shingles long, set_id long, sketch binary").checkpoint()
     known = docs.where("doc_id is not null")
 
     entries = known.select("text").mapInArrow(_index(share, words), "entry long, node long")
@@ -310,12 +385,22 @@ def similar_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
     first = (
         sets.where("doc_id is not null and set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
         .checkpoint()
     )
-    nodes = first.mapInArrow(_nodes(share), "node long, set_id long, doc_id long, most long")
+    nodes = first.mapInArrow(
+        _nodes(share), "node long, set_id long, doc_id long, most long, n_shingles long, own boolean, at_once long, sketch binary"
+    )
+    sketched = groups.join(nodes.select("node", "n_shingles", "own", "at_once", "sketch"), "node")
+    possible = (
+        in_blocks(sketched, ["component", "at_once"], "node", F.col("at_once"))
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
+        .mapInArrow(_can_be_similar(share), EDGE_SCHEMA)
+    )
+    members = components(possible).join(nodes.select("node", "set_id", "doc_id", "most"), "node")
     places = (
-        in_blocks(groups.join(nodes, "node"), ["component", "most"], "set_id", F.col("most"))
+        in_blocks(members, ["component", "most"], "set_id", F.col("most"))
         .groupBy("doc_id", "set_id")
         .agg(F.collect_list(F.struct("component", "low", "high", "block")).alias("places"))
     )
