@@ -71,6 +71,16 @@ BATCH_QUERIES: dict[str, Job] = {
     "shipping_performance_by_month": jobs.shipping_performance_by_month,
     "customer_cohort_retention": jobs.customer_cohort_retention,
     "new_vs_returning_by_month": jobs.new_vs_returning_by_month,
+    "customer_segment_moves": jobs.customer_segment_moves,
+    "basket_pairs": jobs.basket_pairs,
+    "monthly_sales_forecast": jobs.monthly_sales_forecast,
+    "customer_value_clusters": jobs.customer_value_clusters,
+    "duplicate_sales_lines": jobs.duplicate_sales_lines,
+    "sales_quality_audit": jobs.sales_quality_audit,
+    "approx_distinct_orders": jobs.approx_distinct_orders,
+    "approx_distinct_customers_by_month": jobs.approx_distinct_customers_by_month,
+    "approx_order_value_quantiles": jobs.approx_order_value_quantiles,
+    "approx_top_products": jobs.approx_top_products,
     "sales_reconciliation": jobs.sales_reconciliation,
 }
 

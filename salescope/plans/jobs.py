@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import (
     approx,
+    baskets,
     catalog,
     clustering,
     cohorts,
@@ -322,6 +323,17 @@ def segment_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.segment_by_country(t.sales, t.customers, VIP_SALES, MIN_MONTHS)
 
 
+def customer_segment_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who moved between spending segments, per month."""
+    t = load_star(spark, source_dir)
+    return segments.customer_segment_moves(t.sales, t.customers, VIP_SALES, MIN_MONTHS)
+
+
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in the same order, with support and lift."""
+    return baskets.basket_pairs(load_star(spark, source_dir).sales)
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-order-month cohort that orders again in each later month."""
     return cohorts.customer_cohort_retention(load_star(spark, source_dir).sales)
@@ -480,3 +492,14 @@ def catalog_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every change of a product's cost across the feed files, in delivery order."""
     return catalog.cost_changes(load_star(spark, source_dir).feed)
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every catalogue product, from where to where in the feed it held."""
+    return catalog.product_history(load_star(spark, source_dir).feed)
+
+
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly units and sales of each product around each change of its cost."""
+    t = load_star(spark, source_dir)
+    return catalog.price_change_impact(t.sales, t.feed)
