@@ -1,8 +1,11 @@
 """Quality of documents by their perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of character n-grams. Its counts
-are summed over all trusted texts and stay in tables; joins between the orders and their
-contexts give the probability of every n-gram seen.
+The model is an interpolated modified Kneser-Ney model of words and word pairs, and its
+tables grow with the trusted text. The log probability of a text is a sum of one value for
+each of its words and pairs: a word's value holds its own probability and what is left for
+unseen words after it, and a pair's value what it adds to those of its words. So a text is
+scored by joining its counted words and pairs with the values. Both sides of this join are
+packed by hash range, where even the most common word has one entry for each text.
 """
 
 from __future__ import annotations
@@ -11,16 +14,53 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.characters import BITS, SIZE, alphabet, gram_blocks, gram_counts, text_sums
+from salescope.llm.links import release_shuffles
+from salescope.llm.text_hashes import mix, word_blocks
 
-ORDER = 4
-#: Share of trusted documents of a language that its threshold keeps.
+#: Share of trusted documents of a language that each of its thresholds keeps.
 KEPT_SHARE = 0.995
 #: One in so many trusted documents sets thresholds instead of training the model.
 HELD_OUT = 5
+#: Documents are scored in so many parts, one after another, to keep shuffle files small.
+PARTS = 4
+#: Values of the model that one hash range holds, and the least number of ranges.
+RANGE_VALUES = 1 << 20
+LEAST_RANGES = 64
+#: Stands before the first and after the last word of a text.
+EDGE = np.uint64(0x2127599BF4325C37)
+#: Scripts written without spaces, whose characters count as words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+_PACKED = "range int, block long, grams binary, places binary, weights binary, doc_id array<long>, lang array<string>, n_words array<long>, repeated array<double>"
+_SCHEMA = pa.schema(
+    [("range", pa.int32()), ("block", pa.int64()), ("grams", pa.binary()), ("places", pa.binary()), ("weights", pa.binary())]
+    + [("doc_id", pa.list_(pa.int64())), ("lang", pa.list_(pa.string())), ("n_words", pa.list_(pa.int64())), ("repeated", pa.list_(pa.float64()))]
+)
+
+
+def _sequences(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Index of a block's first text, all words with an edge after each text, the word before each, and words per text."""
+    for at, words, counts, _ in word_blocks(pc.replace_substring_regex(texts, UNSPACED, r" \1 "), exact_case=True):
+        words = np.insert(words, np.cumsum(counts), EDGE)
+        yield at, words, np.concatenate([[EDGE], words[:-1]]), counts
+
+
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, words, before, counts in _sequences(batch.column(0)):
+            real = np.repeat(counts > 0, counts + 1)
+            words, before = words[real], before[real]
+            _, first, n = np.unique(_pair(before, words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (before[first], words[first], n)], ["before", "word", "n"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -32,77 +72,199 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(k, max(0.1, k - (k + 1) * y * more / less)) for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def probabilities(counts: DataFrame, order: int = ORDER) -> np.ndarray:
-    """log10 probability of each n-gram's last character after the others, for all n-grams.
+def _discount(counts: DataFrame):
+    once, twice, more = _discounts(counts)
+    return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+
 
-    ``counts`` has ``gram`` and ``n``. The tables hold at most ``SIZE**order`` rows,
-    whatever the corpus. Lower orders count in how many contexts an n-gram occurs.
+def word_values(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """Values of words and pairs as ``before`` (null for a word), ``word`` and ``value``, and an unseen word's log probability.
+
+    ``pairs`` has ``before``, ``word`` and ``n``. A word's probability after an unseen
+    context follows from how many different words it was seen after.
     """
-    levels = [counts]
-    for k in range(order - 1, 0, -1):
-        levels.append(levels[-1].groupBy(F.col("gram").bitwiseAND(F.lit((1 << (BITS * k)) - 1)).alias("gram")).agg(F.count("*").alias("n")))
-    dense = np.full(SIZE, 1 / SIZE, dtype=np.float32)
-    below = None
-    for k, level in enumerate(reversed(levels), start=1):
-        once, twice, more = _discounts(level)
-        discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
-        level = level.withColumn("context", F.shiftright("gram", BITS)).withColumn("discount", discount)
-        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("back"))
-        level = level.join(contexts, "context").withColumn("lower", F.col("gram").bitwiseAND(F.lit((1 << (BITS * (k - 1))) - 1)))
-        lower = F.lit(1.0 / SIZE) if below is None else F.col("p_lower")
-        level = level if below is None else level.join(below, "lower")
-        level = level.select("gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("back") * lower).alias("p")).checkpoint()
-        below = level.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower"))
-        back = np.ones(1 << (BITS * (k - 1)), dtype=np.float32)
-        seen = contexts.select("context", "back").toPandas()
-        back[seen["context"].to_numpy(np.int64)] = seen["back"].to_numpy(np.float32)
-        dense = (back[:, None] * dense.reshape(-1, SIZE)[np.arange(len(back)) % (len(dense) // SIZE)]).ravel()
-        seen = level.toPandas()
-        dense[seen["gram"].to_numpy(np.int64)] = seen["p"].to_numpy(np.float32)
-    return np.log10(dense)
-
-
-def _perplexity(shared, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    words = pairs.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    words = words.withColumn("discount", _discount(words))
+    total, left, size = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
+    unseen = left / total / (size + 1) if total else 1.0
+    pairs = pairs.withColumn("discount", _discount(pairs))
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("back"))
+    known = words.select("word", ((F.col("n") - F.col("discount")) / F.lit(total or 1) + unseen).alias("p"))
+    known = known.join(contexts.withColumnRenamed("before", "word"), "word").checkpoint()
+    likely = pairs.join(known.select(F.col("word").alias("before"), "total", "back"), "before").join(known.select("word", "p"), "word")
+    backed = F.col("back") * F.col("p")
+    gain = F.log(((F.col("n") - F.col("discount")) / F.col("total") + backed) / backed)
+    single = known.select(F.lit(None).cast("long").alias("before"), "word", (F.log(F.col("p") / unseen) + F.log("back")).alias("value"))
+    return single.unionByName(likely.select("before", "word", gain.alias("value"))), float(np.log(unseen))
+
+
+def _by_range(grams: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts the n-grams of each hash range together, and where each range begins and ends."""
+    number = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    order = np.argsort(number.astype(np.uint16) if ranges < 1 << 16 else number, kind="stable")
+    number = number[order]
+    bounds = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]])) if len(number) else np.zeros(1, np.int64)
+    return order, [(int(number[lo]), lo, hi) for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
+def _packed_values(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        words = table["word"].to_numpy().view(np.uint64)
+        before = table["before"].fill_null(0).to_numpy().view(np.uint64)
+        grams = np.where(table["before"].is_null().to_numpy(), words, _pair(before, words))
+        values = table["value"].to_numpy().astype(np.float32)
+        order, parts = _by_range(grams, ranges)
+        grams, values = grams[order], values[order]
+        rows = [{"range": r, "grams": grams[lo:hi].tobytes(), "weights": values[lo:hi].tobytes()} for r, lo, hi in parts]
+        return pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= RANGE_VALUES:
+                yield pack(held)
+                held, size = [], 0
+        if size:
+            yield pack(held)
+
+    return run
+
+
+def _counted(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram of each text once, with its text's place and how often it occurs there."""
+    order = np.argsort(grams, kind="stable")
+    grams, places = grams[order], places[order]
+    first = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (places[1:] != places[:-1])]))
+    return grams[first], places[first], np.diff(np.append(first, len(grams)))
+
+
+def _packed_texts(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, logs = shared.value
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, grams, counts in gram_blocks(batch.column(2), table, order):
-                mean = text_sums(grams, counts, logs) / np.maximum(counts, 1)
+            for at, words, before, counts in _sequences(batch.column(2)):
+                places = np.repeat(np.arange(len(counts), dtype=np.uint32), counts + 1)
+                singles, pairs = _counted(words, places), _counted(_pair(before, words), places)
+                repeated = 1 - np.bincount(pairs[1], minlength=len(counts)) / (counts + 1)
+                grams, places, n = (np.concatenate(x) for x in zip(singles, pairs))
+                order, parts = _by_range(grams, ranges)
+                grams, places, n = grams[order], places[order], n[order].astype(np.uint32)
+                rows = [
+                    {"range": r, "block": block, "grams": grams[lo:hi].tobytes(), "places": places[lo:hi].tobytes(), "weights": n[lo:hi].tobytes()}
+                    for r, lo, hi in parts
+                ]
                 part = batch.slice(at, len(counts))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(10.0**-mean, mask=counts == 0)], ["doc_id", "lang", "perplexity"])
+                about = {"doc_id": part.column(0).to_pylist(), "lang": part.column(1).to_pylist(), "n_words": counts.tolist(), "repeated": repeated.tolist()}
+                yield pa.RecordBatch.from_pylist([*rows, {"range": block % ranges, "block": block} | about], schema=_SCHEMA)
+                block += 1
 
     return run
 
 
+def _range_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the values of each text's n-grams in a range; a range's values come before its texts."""
+    current, held, grams, values = None, [], None, None
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            if row["range"] != current:
+                current, held, grams = row["range"], [], None
+            if row["block"] is None:
+                held.append((np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["weights"], np.float32)))
+                continue
+            if row["grams"] is None:
+                rows.append(row)
+                continue
+            if grams is None:
+                grams = np.concatenate([g for g, _ in held] or [np.zeros(0, np.uint64)])
+                order = np.argsort(grams)
+                grams = np.append(grams[order], EDGE)
+                values = np.append(np.concatenate([v for _, v in held] or [np.zeros(0, np.float32)])[order], np.float32(0))
+                held = []
+            own = np.frombuffer(row["grams"], np.uint64)
+            at = np.minimum(np.searchsorted(grams[:-1], own), len(grams) - 1)
+            found = np.where(grams[at] == own, values[at], 0) * np.frombuffer(row["weights"], np.uint32)
+            sums = np.bincount(np.frombuffer(row["places"], np.uint32), found)
+            rows.append({"block": row["block"], "weights": sums.tobytes()})
+        yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+
+
+def _perplexities(unseen: float) -> Callable[[pa.Table], pa.Table]:
+    def run(block: pa.Table) -> pa.Table:
+        about = next(row for row in block.select(["doc_id", "lang", "n_words", "repeated"]).to_pylist() if row["doc_id"] is not None)
+        n = np.array(about["n_words"])
+        total = (n + 1) * unseen
+        for sums in block["weights"]:
+            if sums.is_valid:
+                found = np.frombuffer(sums.as_py(), np.float64)
+                total[: len(found)] += found
+        perplexity = np.exp(-np.round(total / (n + 1), 9))
+        return pa.table(
+            {
+                "doc_id": pa.array(about["doc_id"], pa.int64()),
+                "lang": pa.array(about["lang"], pa.string()),
+                "perplexity": pa.array(perplexity, mask=n == 0),
+                "repeated": pa.array(about["repeated"], pa.float64(), mask=n == 0),
+            }
+        )
+
+    return run
+
+
+def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Perplexity per word of each document under a model of ``texts``, and its share of repeated word pairs."""
+    spark = docs.sparkSession
+    pairs = texts.mapInArrow(_pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    pairs = pairs.persist(StorageLevel.DISK_ONLY)
+    ranges = max(LEAST_RANGES, 2 * pairs.count() // RANGE_VALUES)
+    release_shuffles(spark)
+    values, unseen = word_values(pairs)
+    values = values.mapInArrow(_packed_values(ranges), _PACKED).checkpoint()
+    pairs.unpersist()
+    release_shuffles(spark)
+    scores = None
+    for part in range(PARTS):
+        own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part).select("doc_id", "lang", "text")
+        joined = values.unionByName(own.mapInArrow(_packed_texts(ranges), _PACKED)).repartition("range")
+        sums = joined.sortWithinPartitions("range", F.col("block").asc_nulls_first()).mapInArrow(_range_sums, _PACKED)
+        done = sums.groupBy("block").applyInArrow(_perplexities(unseen), "doc_id long, lang string, perplexity double, repeated double").checkpoint()
+        scores = done if scores is None else scores.unionByName(done)
+        del joined, sums
+        release_shuffles(spark)
+    return scores
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
-    """Keep documents whose perplexity is usual among trusted documents of their language.
+    """Keep documents whose perplexity and repetition are usual among trusted documents of their language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``, and trusts documents of quality 1 that are not toxic. Most of these train the model, and
-    the others, new to it, set the thresholds. Other columns are ignored. Returns one row per input row: ``doc_id``, ``lang``, ``perplexity`` per character
-    of the whole text, ``threshold`` and ``kept``. A language without trusted documents, or a
-    null one, has the threshold of all of them. A null or empty text has a null perplexity
+    the others, new to it, set the thresholds. Other columns are ignored. Returns one row per
+    input row: ``doc_id``, ``lang``, ``perplexity`` per word of the whole text, ``threshold``,
+    ``repeated`` (share of word pairs that the text had before), ``most_repeated`` (its
+    threshold) and ``kept``. A language without trusted documents, or a null one, has the
+    thresholds of all of them. A text that is null or has no words has a null perplexity
     and is not kept. Repeated rows are judged alike. Without any trusted text nothing can be
-    judged, and every text is kept with a null threshold.
+    judged, and every text is kept with null thresholds.
     """
     trusted = labels.where((F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))).select("doc_id").distinct()
-    docs = docs.select("doc_id", "lang", "text")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    texts = docs.join(trusted.where(~held_out), "doc_id", "left_semi").select("text")
-    table = alphabet(docs.select("text"))
-    context = docs.sparkSession.sparkContext
-    counts = texts.mapInArrow(gram_counts(ORDER, context.broadcast(table)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    shared = context.broadcast((table, probabilities(counts)))
-    scores = docs.mapInArrow(_perplexity(shared, ORDER), "doc_id long, lang string, perplexity double").checkpoint()
-    usual = F.percentile_approx("perplexity", F.lit(kept_share), F.lit(10000))
+    scores = _scores(docs, docs.join(trusted.where(~held_out), "doc_id", "left_semi").select("text"))
+    usual = [F.percentile_approx(c, F.lit(kept_share), F.lit(10000)) for c in ("perplexity", "repeated")]
     known = scores.join(trusted.where(held_out), "doc_id", "left_semi")
-    by_lang = known.where("lang is not null").groupBy("lang").agg(usual.alias("own"))
-    overall = known.agg(usual.alias("overall")).first()["overall"]
-    threshold = F.coalesce("own", F.lit(overall).cast("double"))
+    by_lang = known.where("lang is not null").groupBy("lang").agg(usual[0].alias("own"), usual[1].alias("own_repeated"))
+    overall = known.agg(*usual).first()
+    threshold, most = (F.coalesce(c, F.lit(x).cast("double")) for c, x in zip(("own", "own_repeated"), overall))
+    fits = F.coalesce((F.col("perplexity") <= threshold) & (F.col("repeated") <= most), F.lit(True))
     return scores.join(by_lang, "lang", "left").select(
         "doc_id",
         "lang",
         "perplexity",
         threshold.alias("threshold"),
-        (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"),
+        "repeated",
+        most.alias("most_repeated"),
+        (F.col("perplexity").isNotNull() & fits).alias("kept"),
     )

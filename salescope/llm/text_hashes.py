@@ -1,7 +1,7 @@
 """Words and word shingles of whole columns of text as 64-bit hashes, computed with NumPy.
 
-Words are runs of bytes other than ASCII white space; A-Z are lower-cased and every
-other byte is kept. Equal words have equal hashes in every process. Two different
+Words are runs of bytes other than ASCII white space; A-Z are lower-cased, unless case
+is to count, and every other byte is kept. Equal words have equal hashes in every process. Two different
 words collide with a chance below 2**-55.
 """
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 
 _P = 0x9E3779B97F4A7C15 | 5
 _FOLD = np.arange(1, 257, dtype=np.uint64)
+_EXACT = _FOLD.copy()
 _FOLD[65:91] += np.uint64(32)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -40,7 +41,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["p"], _powers["q"]
 
 
-def _block_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_words(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words in ``data``, how many each text has, and each word's last two bytes."""
     p, q = _power_table(len(data) + 1)
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -52,13 +53,13 @@ def _block_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     ends[edges] |= inside[edges]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_FOLD[data] * p[: len(data)], out=total[1:])
+    np.cumsum(values[data] * p[: len(data)], out=total[1:])
     words = mix((total[last] - total[first]) * q[first])
-    endings = _FOLD[data[last - 1]] * np.uint64(257) + np.where(last - first > 1, _FOLD[data[last - 2]], np.uint64(0))
+    endings = values[data[last - 1]] * np.uint64(257) + np.where(last - first > 1, values[data[last - 2]], np.uint64(0))
     return words, np.diff(np.searchsorted(first, bounds)), endings
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def word_blocks(texts: pa.Array, exact_case: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Go through a column of strings in blocks of about a megabyte of whole texts.
 
     Yields the index of the block's first text, the hashes of all its words in order,
@@ -74,7 +75,7 @@ def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _BLOCK_BYTES, side="right")) - 1)
         bounds = offsets[at : to + 1]
-        yield at, *_block_words(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+        yield at, *_block_words(data[bounds[0] : bounds[-1]], bounds - bounds[0], _EXACT if exact_case else _FOLD)
         at = to
 
 
