@@ -1,91 +1,45 @@
-"""Texts as sequences of a small alphabet, and counts of their character n-grams."""
+"""Character n-grams of texts, hashed over whole code points so that every script keeps its characters apart."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Symbols of the alphabet; 0 stands for a text's edge and 1 for every character outside it.
-BITS = 6
-SIZE = 1 << BITS
+#: An n-gram's hash has so many bits.
+BITS = 22
 _CHARS = 1 << 20
+_EDGE = "\U0010ffff"
 
 
-def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0x110000, dtype=np.int64)
-    for batch in batches:
-        for text in batch.column(0):
-            if text.is_valid and (value := text.as_py()):
-                seen = np.bincount(np.frombuffer(value.encode("utf-32-le", "replace"), dtype=np.uint32))
-                total[: len(seen)] += seen
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["code", "n"])
+def gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Index of a block's first text, the hashed n-gram that ends at each character, and characters per text.
 
-
-def alphabet(texts: DataFrame) -> np.ndarray:
-    """Symbol of each Unicode code point: the most frequent characters of all texts have their own."""
-    counts = texts.mapInArrow(_count_characters, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    table = np.ones(0x110000, dtype=np.uint8)
-    for symbol, row in enumerate(counts.orderBy(F.desc("n"), "code").limit(SIZE - 2).collect(), start=2):
-        table[row["code"]] = symbol
-    return table
-
-
-def gram_blocks(texts: pa.Array, table: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Index of a block's first text, the n-gram that ends at each character, and characters per text.
-
-    A block holds whole texts; a text's first n-grams begin with the edge symbol. Null
+    A block holds whole texts; a text's first n-grams begin with an edge character. Null
     texts have no characters.
     """
     at, held, size = 0, [], 0
     for i in range(len(texts) + 1):
         if i == len(texts) or size > _CHARS:
             if held:
-                yield at, *_grams(held, table, order)
+                yield at, *_grams(held, order)
             at, held, size = i, [], 0
         if i < len(texts):
             held.append(texts[i].as_py() or "")
             size += len(held[-1])
 
 
-def _grams(texts: list[str], table: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    edge = "\U0010ffff" * (order - 1)
-    codes = np.frombuffer((edge + edge.join(texts)).encode("utf-32-le", "replace"), dtype=np.uint32)
+def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    edge = _EDGE * (order - 1)
+    codes = np.frombuffer((edge + edge.join(texts)).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
     counts = np.array([len(t) for t in texts])
-    symbols = table[codes].astype(np.int32)
-    starts = np.cumsum(counts + order - 1) - counts
-    for i in range(1, order):
-        symbols[starts - i] = 0
-    grams = symbols[order - 1 :].copy()
+    grams = codes[order - 1 :].copy()
     for i in range(1, order):
-        grams |= symbols[order - 1 - i : len(symbols) - i] << (BITS * i)
-    real = np.ones(len(symbols), dtype=bool)
+        grams += codes[order - 1 - i : len(codes) - i] << np.uint64(21 * i)
+    grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    real = np.ones(len(codes), dtype=bool)
+    starts = np.cumsum(counts + order - 1) - counts
     for i in range(1, order):
         real[starts - i] = False
-    return grams[real[order - 1 :]], counts
-
-
-def gram_counts(order: int, table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For ``mapInArrow`` over texts: how often each n-gram occurs in a partition."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * order), dtype=np.int64)
-        for batch in batches:
-            for _, grams, _ in gram_blocks(batch.column(0), table.value, order):
-                found, n = np.unique(grams, return_counts=True)
-                total[found] += n
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["gram", "n"])
-
-    return run
-
-
-def text_sums(grams: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum of ``values[gram]`` over each text of a block."""
-    total = np.concatenate([[0.0], np.cumsum(values[grams], dtype=np.float64)])
-    ends = np.cumsum(counts)
-    return total[ends] - total[ends - counts]
+    return (grams >> np.uint64(64 - BITS)).astype(np.int64)[real[order - 1 :]], counts

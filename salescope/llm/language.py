@@ -8,6 +8,7 @@ address suffix, which is smoothed towards the whole collection.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,61 +16,118 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.characters import BITS, alphabet, gram_blocks, text_sums
+from salescope.llm.characters import BITS, gram_blocks
 
 ORDER = 3
-#: A language is known if at least this share of texts declares it, so there are at most 100.
-LEAST_SHARE = 0.01
+#: A language is known if the texts that declare it have at least so many characters.
+LEAST_CHARACTERS = 2000
 #: Characters of text that weigh as much as one independent observation.
 CHARACTERS_PER_OBSERVATION = 8
+#: Characters that a language's own n-grams need to outweigh those of all languages.
+TEXT_PRIOR_WEIGHT = 1000.0
 #: Texts that a group's prior needs to outweigh the prior above it.
 PRIOR_WEIGHT = 20.0
+#: Counts or values that a task handles at once.
+_AT_ONCE = 1 << 22
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """For each n-gram, the languages that have it and what it adds to their log likelihood.
+
+    The entries of n-gram ``g`` are at ``starts[g]`` to ``starts[g + 1]``. ``base`` is what
+    any known n-gram adds to each language. Log likelihoods are relative to the mean of all languages.
+    """
+
+    starts: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+    base: np.ndarray
+
+    def scores(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log likelihood of each text of a block in each language."""
+        size = len(self.base)
+        total = np.zeros(len(counts) * size)
+        texts = np.repeat(np.arange(len(counts)), counts)
+        step = max(1, _AT_ONCE // size)
+        known = np.zeros(len(counts))
+        for at in range(0, len(grams), step):
+            part, text = grams[at : at + step], texts[at : at + step]
+            first, n = self.starts[part], self.starts[part + 1] - self.starts[part]
+            known += np.bincount(text[n > 0], minlength=len(counts))
+            entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            low = text[0]
+            found = np.bincount(np.repeat((text - low) * size, n) + self.language[entries], self.gain[entries])
+            total[low * size : low * size + len(found)] += found
+        return total.reshape(-1, size) + known[:, None] * self.base
 
 
 def _likelihoods(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, logs = shared.value
+        model = shared.value
         for batch in batches:
-            for at, grams, counts in gram_blocks(batch.column(0), table, ORDER):
-                sums = np.stack([text_sums(grams, counts, row) for row in logs], axis=1) / CHARACTERS_PER_OBSERVATION
-                scores = pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), len(logs)).cast(pa.list_(pa.float64()))
+            for at, grams, counts in gram_blocks(batch.column(0), ORDER):
+                sums = model.scores(grams, counts) / CHARACTERS_PER_OBSERVATION
+                scores = pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), len(model.base)).cast(pa.list_(pa.float64()))
                 part = batch.slice(at, len(counts))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], scores, pa.array(counts)], [*part.schema.names[1:], "likelihood", "n_chars"])
 
     return run
 
 
-def _language_counts(languages: list[str], table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _language_counts(languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """n-gram counts of each declared language in a partition."""
-    size = 1 << (BITS * ORDER)
+    known = pa.array(languages, pa.string())
+
+    def summed(places: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found, where = np.unique(np.concatenate(places), return_inverse=True)
+        return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(languages) * size, dtype=np.int64)
+        places, counts, held, limit = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, _AT_ONCE
         for batch in batches:
-            for i, language in enumerate(languages):
-                own = batch.column(0).filter(pc.equal(batch.column(1), language))
-                for _, grams, _ in gram_blocks(own, table.value, ORDER):
-                    total[i * size : (i + 1) * size] += np.bincount(grams, minlength=size)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "n"])
+            numbers = pc.index_in(batch.column(1), known)
+            for i in pc.unique(numbers.drop_null()).to_pylist():
+                for _, grams, _ in gram_blocks(batch.column(0).filter(pc.equal(numbers, i)), ORDER):
+                    n = np.bincount(grams, minlength=1)
+                    found = np.flatnonzero(n)
+                    places.append(found + (i << BITS))
+                    counts.append(n[found])
+                    held += len(found)
+            if held > limit:
+                place, count = summed(places, counts)
+                places, counts, held = [place], [count], len(place)
+                limit = _AT_ONCE + 2 * held
+        place, count = summed(places, counts)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(count)], ["place", "n"])
 
     return run
 
 
-def _text_model(texts: DataFrame, languages: list[str], table) -> np.ndarray:
-    """log probability of each n-gram in each language, learned from all texts that declare it."""
-    counts = texts.select("text", "declared").mapInArrow(_language_counts(languages, table), "place long, n long")
+def _text_model(texts: DataFrame, languages: list[str]) -> TextModel:
+    """Learn from all texts that declare a language which n-grams it has."""
+    counts = texts.select("text", "declared").mapInArrow(_language_counts(languages), "place long, n long")
     counts = counts.groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    model = np.full(len(languages) << (BITS * ORDER), 0.5)
-    model[counts["place"].to_numpy(np.int64)] += counts["n"].to_numpy(float)
-    model = model.reshape(len(languages), -1)
-    return np.log(model / model.sum(axis=1, keepdims=True)).astype(np.float32)
+    place, n = counts["place"].to_numpy(np.int64), counts["n"].to_numpy(float)
+    language, gram = place >> BITS, place & ((1 << BITS) - 1)
+    order = np.lexsort((language, gram))
+    language, gram, n = language[order], gram[order], n[order]
+    total = np.bincount(language, n, minlength=len(languages))
+    mean = np.bincount(gram, n / total[language], minlength=1 << BITS) / len(languages)
+    return TextModel(
+        np.concatenate([[0], np.cumsum(np.bincount(gram, minlength=1 << BITS))]),
+        language.astype(np.int32),
+        np.log1p(n / (TEXT_PRIOR_WEIGHT * mean[gram])).astype(np.float32),
+        np.log(TEXT_PRIOR_WEIGHT / (total + TEXT_PRIOR_WEIGHT)),
+    )
 
 
 def _counted(rows: DataFrame, key: str, languages: list[str]) -> DataFrame:
     """For each value of ``key``, how many texts seem to be in each language."""
-    counts = F.array(*(F.count(F.when(F.col("guess") == i, 1)).cast("double") for i in range(len(languages))))
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(counts.alias(f"{key}_counts"))
+    counts = rows.where(F.col(key).isNotNull() & F.col("guess").isNotNull()).groupBy(key, "guess").agg(F.count("*").cast("double").alias("n"))
+    found = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(F.col("guess").cast("int"), "n"))).alias("found"))
+    every = F.sequence(F.lit(0), F.lit(len(languages) - 1))
+    return found.select(key, F.transform(every, lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0.0))).alias(f"{key}_counts"))
 
 
 def _smoothed(counts: str, above: Column) -> Column:
@@ -84,34 +142,32 @@ def identify(rows: DataFrame, id_column: str, least: float = 0.5) -> DataFrame:
 
     ``rows`` has ``id_column``, ``text``, ``declared`` (language that the markup or metadata
     names), ``host`` and ``suffix`` (end of the host's address); each may be null, and other
-    columns are ignored. Languages are the values that at least a hundredth of all rows
-    declare. Returns one row per input row: ``id_column``, ``language``, ``confidence`` (its
+    columns are ignored. Languages are the declared values with enough text to learn from,
+    however rare they are. Returns one row per input row: ``id_column``, ``language``, ``confidence`` (its
     posterior probability) and ``accepted``. A text is rejected, with a null language, if it
-    is null or has no characters, or if its confidence is below ``least``. Where no language
-    is declared often enough, all are rejected. Equal rows get equal answers, and ties go to
+    is null or has no characters, or if its confidence is below ``least``. Where no declared
+    language has enough text, all are rejected. Equal rows get equal answers, and ties go to
     the language first in the alphabet.
     """
     rows = rows.select("text", id_column, F.lower("declared").alias("declared"), "host", "suffix")
-    declared = rows.groupBy("declared").agg(F.count("*").alias("n"))
-    total = declared.agg(F.sum("n")).first()[0] or 0
-    known = declared.where(F.col("declared").isNotNull() & (F.col("n") >= LEAST_SHARE * total)).collect()
+    declared = rows.where("declared is not null").groupBy("declared").agg(F.sum(F.length("text")).alias("n"))
+    known = declared.where(F.col("n") >= LEAST_CHARACTERS).collect()
     languages = sorted(r["declared"] for r in known)
     if not languages:
         return rows.select(id_column, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
     context = rows.sparkSession.sparkContext
-    table = alphabet(rows.select("text"))
-    logs = _text_model(rows, languages, context.broadcast(table))
+    model = context.broadcast(_text_model(rows, languages))
     kind = rows.schema[id_column].dataType.simpleString()
     scored = (
         rows.mapInArrow(
-            _likelihoods(context.broadcast((table, logs))),
+            _likelihoods(model),
             f"`{id_column}` {kind}, declared string, host string, suffix string, likelihood array<double>, n_chars long",
         )
         .withColumn("guess", F.when(F.col("n_chars") > 0, F.array_position("likelihood", F.array_max("likelihood")) - 1))
         .checkpoint()
     )
-    overall = scored.agg(*(F.count(F.when(F.col("guess") == i, 1)) for i in range(len(languages)))).first()
-    shares = [(n + 1) / (sum(overall) + len(languages)) for n in overall]
+    overall = {r["guess"]: r["count"] for r in scored.where("guess is not null").groupBy("guess").count().collect()}
+    shares = [(overall.get(i, 0) + 1) / (sum(overall.values()) + len(languages)) for i in range(len(languages))]
     base = F.array(*map(F.lit, shares))
     joined = scored
     for key in ("suffix", "host", "declared"):
