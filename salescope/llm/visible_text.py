@@ -17,6 +17,8 @@ BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer header html legend li main nav "
     "optgroup option search section summary tbody td tfoot th thead tr".split()
 )
+#: Blocks whose rows are laid out by the table around them.
+TABLE_PARTS = frozenset("table tbody thead tfoot tr".split())
 #: Open elements that a start tag ends, as far up as the elements named second.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -51,12 +53,20 @@ class Block:
         text = "".join(self.line)
         text = text if self.tag == "pre" else text.strip(" ")
         if text or keep_empty:
+            self.place_rows()
             self.lines.extend(text.split("\n"))
         self.line.clear()
 
+    def place_rows(self) -> None:
+        """Lay out rows that no table holds, below what is there."""
+        if self.rows and self.tag not in TABLE_PARTS:
+            self.lines.extend(aligned(self.rows))
+            self.rows.clear()
+
     def add(self, lines: list[str], apart: bool) -> None:
         """Put a finished block below what is there, after an empty line if it stands apart."""
         self.end_line()
+        self.place_rows()
         if apart and self.lines and self.lines[-1]:
             self.lines.append("")
         self.lines.extend(lines)
@@ -109,6 +119,10 @@ class Layout(HTMLParser):
         if block is outer:
             return
         block.end_line()
+        if element.tag not in ("td", "th") and outer.tag in TABLE_PARTS and block.tag not in TABLE_PARTS and not element.hidden:
+            outer.rows.extend(block.rows)
+            block.rows.clear()
+        block.place_rows()
         while block.lines and not block.lines[-1]:
             block.lines.pop()
         lines = block.lines
@@ -116,6 +130,8 @@ class Layout(HTMLParser):
             lines = lines + aligned(block.rows)
         if element.hidden:
             return
+        if element.tag in TABLE_PARTS and outer.tag not in TABLE_PARTS:
+            outer.end_line()
         if element.tag in ("td", "th"):
             outer.rows.append([lines])
         elif element.tag == "tr":
@@ -180,7 +196,8 @@ class Layout(HTMLParser):
             self._close()
         root = self.open[0].block
         root.end_line()
-        return "\n".join([*root.lines, *aligned(root.rows)]).strip("\n")
+        root.place_rows()
+        return "\n".join(root.lines).strip("\n")
 
 
 def render(html: str | None) -> str:
