@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = frozenset("head script style template noscript title datalist object audio video canvas svg math iframe".split())
+INVISIBLE = frozenset("head script style template noscript title datalist object audio video canvas iframe desc metadata annotation annotation-xml".split())
+#: Elements that can stand in a head; any other, and text, ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer header html legend li main nav "
-    "optgroup option search section summary tbody td tfoot th thead tr".split()
+    "optgroup option search section summary tbody td text tfoot th thead tr mtr".split()
 )
 #: Blocks whose rows are laid out by the table around them.
 TABLE_PARTS = frozenset("table tbody thead tfoot tr".split())
@@ -149,7 +151,9 @@ class Layout(HTMLParser):
             outer.add(lines, element.tag in PARAGRAPHS and not nested)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and tag not in ("html", "body"):
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self._close()
+        if tag in BLOCKS and tag not in ("html", "body", "text", "mtr"):
             self._end({"p"}, {"table", "td", "th", "li", "blockquote", "div"})
         if tag in ENDS:
             self._end(*ENDS[tag])
@@ -163,6 +167,8 @@ class Layout(HTMLParser):
         if tag in ("td", "th") and outer.tag != "tr":
             self.handle_starttag("tr", [])
             outer = self.open[-1]
+        if tag == "mtd" and outer.block.line and not outer.hidden:
+            outer.block.line.append(" ")
         given = dict(attrs)
         hidden = outer.hidden or tag in INVISIBLE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
         self.open.append(Open(tag, Block(tag) if tag in BLOCKS else outer.block, hidden))
@@ -178,6 +184,8 @@ class Layout(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._close()
         element = self.open[-1]
         if element.hidden:
             return
@@ -223,7 +231,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     per input row: ``page_id``, ``url`` and ``text``. Blocks are on lines of their own with an
     empty line around paragraphs, list items carry their mark and are indented by level, and
     table cells are aligned in columns. Tags that HTML lets authors leave out are implied.
-    Scripts, styles, the head, comments and elements hidden by attribute or inline style are
+    Formulas and the labels of drawings are text too. Scripts, styles, the head, comments and elements hidden by attribute or inline style are
     left out. A null or empty page has an empty text, and an empty table gives no rows.
     """
     return pages.select("page_id", "url", "html").mapInArrow(_rendered, "page_id long, url string, text string")
