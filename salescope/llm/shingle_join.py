@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +73,10 @@ def bands(similarity: Fraction) -> tuple[Band, ...]:
 
 
 def bands_of(size: int, similarity: Fraction) -> list[Band]:
-    """The set's own band, and the next one if a set there can be similar to it."""
+    """The set's own band, and each larger one where a set can be similar to it."""
     all_bands = bands(similarity)
     own = next(b for b in all_bands if size <= b.high)
-    following = all_bands[own.number + 1]
-    return [own, following] if size >= similarity * following.low else [own]
+    return [own, *takewhile(lambda band: size >= similarity * band.low, all_bands[own.number + 1 :])]
 
 
 def _cut(shingles: np.ndarray, band: Band, attempt: int) -> tuple[np.ndarray, bool]:
