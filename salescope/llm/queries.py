@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.llm import bpe, exact_search, hidden_markov, kneser_ney, language, mixing, near_vectors, secrets, shingle_join, visible_text
+from salescope.llm import bpe, exact_search, hidden_markov, kneser_ney, language, mixing, near_vectors, ranked_search, secrets, shingle_join, visible_text
 
 #: Shares of all characters that named sources get in the training mixture.
 SOURCE_WEIGHTS = {"src0": 0.15, "src1": 0.1}
@@ -78,3 +78,8 @@ def training_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strings in the documents that could be credentials, and which of them are."""
     return secrets.find_secrets(_table(spark, source_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted terms."""
+    return ranked_search.best_documents(_table(spark, source_dir, "benchmark"), _table(spark, source_dir, "documents"), k=10)
