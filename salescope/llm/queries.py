@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.llm import bpe, exact_search, hidden_markov, kneser_ney, language, mixing, near_vectors, ranked_search, secrets, shingle_join, visible_text
+from salescope.llm import bpe, exact_search, hidden_markov, kneser_ney, language, mixing, near_vectors, passages, ranked_search, secrets, shingle_join, visible_text
 
 #: Shares of all characters that named sources get in the training mixture.
 SOURCE_WEIGHTS = {"src0": 0.15, "src1": 0.1}
@@ -83,3 +83,8 @@ def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by weighted terms."""
     return ranked_search.best_documents(_table(spark, source_dir, "benchmark"), _table(spark, source_dir, "documents"), k=10)
+
+
+def unrepeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that occur elsewhere."""
+    return passages.removal_digests(_table(spark, source_dir, "documents"))
