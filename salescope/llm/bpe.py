@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 
 #: How the tokenizer splits text into words before merging.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Encoded fragments that a task keeps for reuse; encoding starts anew beyond it.
-KEPT_FRAGMENTS = 400_000
+#: Encoded fragments that a task keeps for reuse; beyond it, only those of the texts at hand stay.
+KEPT_FRAGMENTS = 150_000
 DOUBLE_SPACE = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ROWS = 256
+_PREPARED_ROWS = 4096
 
 
 def byte_symbols() -> dict[str, int]:
@@ -56,6 +57,10 @@ class Codec:
         self.pair_keys = keys[self.pair_ranks]
         added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.pieces |= {i: content.encode() for content, i in added.items()}
+        listed = [self.pieces.get(i, b"") for i in range(max(self.pieces) + 2)]  # the last one stands for unknown ids
+        self.sizes = np.array([len(piece) for piece in listed])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(listed), dtype=np.uint8)
         self.added = {content: array("i", [i]).tobytes() for content, i in added.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.words = regex.compile(WORD)
@@ -150,10 +155,6 @@ class Codec:
 
     def prepare(self, texts: Iterable[str | None]) -> None:
         """Learn all fragments of the texts that are not known yet, together."""
-        plain, spaced = self.fragments
-        if len(plain) + len(spaced) > KEPT_FRAGMENTS:
-            plain.clear()
-            spaced.clear()
         first: set[str] = set()
         follow: set[str] = set()
         for text in texts:
@@ -161,6 +162,9 @@ class Codec:
                 if isinstance(run, list):
                     first.add(run[0])
                     follow.update(islice(run, 1, None))
+        if sum(map(len, self.fragments)) > KEPT_FRAGMENTS:
+            self.fragments = tuple({f: known[f] for f in here & known.keys()} for here, known in zip((first, follow), self.fragments))
+        plain, spaced = self.fragments
         self.learn(0, first - plain.keys())
         self.learn(1, follow - spaced.keys())
 
@@ -175,13 +179,20 @@ class Codec:
             ]
         )
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; ids without a token are left out, and broken UTF-8 is replaced."""
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """The texts of lists of token ids; ids without a token are left out, and broken UTF-8 is replaced."""
+        ids = tokens.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        ids = np.where((ids < 0) | (ids >= len(self.sizes)), len(self.sizes) - 1, ids)
+        size = self.sizes[ids]
+        ends = np.cumsum(size)
+        data = self.bytes[np.arange(size.sum()) + np.repeat(self.starts[ids] - ends + size, size)]
+        counts = tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
         try:
-            found = b"".join(map(self.pieces.__getitem__, ids))
-        except KeyError:
-            found = b"".join([self.pieces.get(i, b"") for i in ids])
-        return found.decode("utf-8", "replace")
+            return found.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in found.to_pylist()], pa.string())
 
 
 @cache
@@ -218,8 +229,9 @@ def _appended(make: Callable[[Codec, pa.RecordBatch], Iterator[pa.Array]], defin
 
 
 def _token_lists(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
-    codec.prepare(text.as_py() for text in texts)
     for at in range(0, len(texts), _ROWS):
+        if at % _PREPARED_ROWS == 0:
+            codec.prepare(text.as_py() for text in texts.slice(at, _PREPARED_ROWS))
         packed = [codec.encode(text.as_py()) for text in texts.slice(at, _ROWS)]
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
         yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
@@ -227,9 +239,7 @@ def _token_lists(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
 
 def _texts(codec: Codec, tokens: pa.Array) -> Iterator[pa.Array]:
     for at in range(0, len(tokens), _ROWS):
-        part = tokens.slice(at, _ROWS)
-        ids = [codec.decode(row.values.to_pylist()) if row.is_valid else "" for row in part]
-        yield pa.array(ids, pa.string())
+        yield codec.decode(tokens.slice(at, _ROWS))
 
 
 def _definition(docs: DataFrame, tokenizer_file: str):

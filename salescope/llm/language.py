@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from salescope.llm.characters import BITS, gram_blocks
 
 ORDER = 3
-#: A language is known if the texts that declare it have at least so many characters.
+#: A language is learned if the texts that declare it have at least so many characters.
 LEAST_CHARACTERS = 2000
 #: Characters of text that weigh as much as one independent observation.
 CHARACTERS_PER_OBSERVATION = 8
@@ -28,7 +28,7 @@ TEXT_PRIOR_WEIGHT = 1000.0
 #: Texts that a group's prior needs to outweigh the prior above it.
 PRIOR_WEIGHT = 20.0
 #: Counts or values that a task handles at once.
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -143,10 +143,11 @@ def identify(rows: DataFrame, id_column: str, least: float = 0.5) -> DataFrame:
     ``rows`` has ``id_column``, ``text``, ``declared`` (language that the markup or metadata
     names), ``host`` and ``suffix`` (end of the host's address); each may be null, and other
     columns are ignored. Languages are the declared values with enough text to learn from,
-    however rare they are. Returns one row per input row: ``id_column``, ``language``, ``confidence`` (its
+    however rare they are. A text that declares one with less keeps it, with a null confidence,
+    since nothing can speak for or against it. Returns one row per input row: ``id_column``, ``language``, ``confidence`` (its
     posterior probability) and ``accepted``. A text is rejected, with a null language, if it
     is null or has no characters, or if its confidence is below ``least``. Where no declared
-    language has enough text, all are rejected. Equal rows get equal answers, and ties go to
+    language has enough text, those that declare none are rejected. Equal rows get equal answers, and ties go to
     the language first in the alphabet.
     """
     rows = rows.select("text", id_column, F.lower("declared").alias("declared"), "host", "suffix")
@@ -154,7 +155,8 @@ def identify(rows: DataFrame, id_column: str, least: float = 0.5) -> DataFrame:
     known = declared.where(F.col("n") >= LEAST_CHARACTERS).collect()
     languages = sorted(r["declared"] for r in known)
     if not languages:
-        return rows.select(id_column, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+        accepted = F.col("declared").isNotNull() & F.coalesce(F.length("text") > 0, F.lit(False))
+        return rows.select(id_column, F.when(accepted, F.col("declared")).alias("language"), F.when(~accepted, 0.0).alias("confidence"), accepted.alias("accepted"))
     context = rows.sparkSession.sparkContext
     model = context.broadcast(_text_model(rows, languages))
     kind = rows.schema[id_column].dataType.simpleString()
@@ -181,11 +183,12 @@ def identify(rows: DataFrame, id_column: str, least: float = 0.5) -> DataFrame:
     weights = F.transform("evidence", lambda x: F.exp(x - F.array_max("evidence")))
     confidence = 1 / F.aggregate(weights, F.lit(0.0), lambda a, x: a + x)
     best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("evidence", F.array_max("evidence")).cast("int"))
-    accepted = (F.col("n_chars") > 0) & (F.col("confidence") >= least)
+    unlearned = F.coalesce(~F.col("declared").isin(languages), F.lit(False))
+    accepted = (F.col("n_chars") > 0) & (unlearned | (F.col("confidence") >= least))
     return (
         joined.withColumn("evidence", evidence)
-        .withColumn("confidence", F.when(F.col("n_chars") > 0, confidence).otherwise(0.0))
-        .select(id_column, F.when(accepted, best).alias("language"), "confidence", accepted.alias("accepted"))
+        .withColumn("confidence", F.when(F.col("n_chars") == 0, 0.0).when(~unlearned, confidence))
+        .select(id_column, F.when(accepted, F.when(unlearned, F.col("declared")).otherwise(best)).alias("language"), "confidence", accepted.alias("accepted"))
     )
 
 
