@@ -75,6 +75,14 @@ BATCH_QUERIES: dict[str, Job] = {
     "basket_pairs": jobs.basket_pairs,
     "monthly_sales_forecast": jobs.monthly_sales_forecast,
     "customer_value_clusters": jobs.customer_value_clusters,
+    "reorder_prediction": jobs.reorder_prediction,
+    "margin_at_cost_of_the_day": jobs.margin_at_cost_of_the_day,
+    "active_customers_90_days": jobs.active_customers_90_days,
+    "sales_cube": jobs.sales_cube,
+    "matching_customers": jobs.matching_customers,
+    "next_category_paths": jobs.next_category_paths,
+    "product_recommendations": jobs.product_recommendations,
+    "time_to_next_order": jobs.time_to_next_order,
     "duplicate_sales_lines": jobs.duplicate_sales_lines,
     "sales_quality_audit": jobs.sales_quality_audit,
     "approx_distinct_orders": jobs.approx_distinct_orders,

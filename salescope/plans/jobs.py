@@ -16,18 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import (
+    activity,
     approx,
     baskets,
     catalog,
     clustering,
     cohorts,
+    cube,
     explore,
     forecast,
     measures,
     pareto,
+    paths,
+    people,
     profiling,
     quality,
     ranking,
+    recommend,
+    reorder,
     reports,
     segments,
     shares,
@@ -350,6 +356,45 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.customer_value_clusters(t.sales, t.customers, REPORT_DATE)
 
 
+def active_customers_90_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers active within 90 days, joining and lapsing, day by day."""
+    return activity.active_customers(load_star(spark, source_dir).sales, days=90)
+
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders followed by another within each number of days."""
+    return activity.time_to_next_order(load_star(spark, source_dir).sales)
+
+
+def matching_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One key per person for customers registered more than once."""
+    return people.matching_customers(load_star(spark, source_dir).customers)
+
+
+def next_category_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths through the subcategories that a tenth of the customers take."""
+    t = load_star(spark, source_dir)
+    return paths.next_category_paths(t.sales, t.products, min_share=0.1)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by year, country and category with all subtotals."""
+    t = load_star(spark, source_dir)
+    return cube.sales_cube(t.sales, t.customers, t.products)
+
+
+def reorder_prediction(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 7, 1), end: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """How likely each customer is to order in the second half of 2024, from the orders before it."""
+    t = load_star(spark, source_dir)
+    return reorder.reorder_prediction(t.sales, t.customers, cutoff, end)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Ten products for each customer that they had not bought before the last quarter of 2024."""
+    t = load_star(spark, source_dir)
+    return recommend.product_recommendations(t.sales, t.customers, t.products, cutoff)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -503,3 +548,9 @@ def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly units and sales of each product around each change of its cost."""
     t = load_star(spark, source_dir)
     return catalog.price_change_impact(t.sales, t.feed)
+
+
+def margin_at_cost_of_the_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross profit per month and category at the catalogue cost in force when ordered."""
+    t = load_star(spark, source_dir)
+    return catalog.margin_at_cost_of_the_day(t.sales, t.feed)

@@ -53,6 +53,12 @@ def _file_system(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever file system it lies."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on whatever file system it lies."""
     files, place = _file_system(spark, path)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from salescope.plans import jobs
+from salescope.plans import jobs, warehouse
 from salescope.plans.expected import expected_sql, sql_names
 from salescope.streaming import maintained
 from tests.conftest import as_bag, data_dir, duck_for
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(maintained, name)
+    return next(getattr(module, name) for module in (jobs, warehouse, maintained) if hasattr(module, name))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -32,4 +32,4 @@ def test_job_matches_sql(spark, tables, name):
 
 
 def test_every_sql_has_a_job():
-    assert all(getattr(jobs, n, None) or getattr(maintained, n, None) for n in sql_names())
+    assert all(_job(name) for name in sql_names())
