@@ -309,8 +309,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")).withColumn("row", F.xxhash64("doc_id", "data"))
     found = texts.select("row", "data").mapInArrow(_all_segments, "row long, place long, anchor long, segment long")
-    often = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    places = found.join(often.select("anchor"), "anchor").checkpoint()
+    # Counted by the inverted anchor, so that both sides of the join are dealt anew and Spark can split a common anchor.
+    often = found.groupBy(F.bitwise_not("anchor").alias("inverted")).agg(F.count("*").alias("times")).where("times > 1")
+    places = found.join(often.select("inverted"), F.col("anchor") == F.bitwise_not("inverted")).drop("inverted").checkpoint()
 
     place = F.struct("row", "place")
     proofs = places.groupBy("anchor", "segment").agg(F.count("*").alias("times"), F.min(place).alias("low"), F.max(place).alias("high"))
