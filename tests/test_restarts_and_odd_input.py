@@ -53,4 +53,4 @@ def test_clusters_settle_whatever_the_first_allowance(spark):
 def test_large_keys_stay_apart_in_estimates_beside_nulls(spark):
     keys = [2**60 + 1] * 5 + [2**60 + 2] * 4 + [None] * 3
     lines = spark.createDataFrame([(k,) for k in keys], "product_key bigint")
-    assert {r[0]: r[1] for r in approx.heavy_hitters(lines, "product_key").collect()} == {2**60 + 1: 5, 2**60 + 2: 4, None: 3}
+    assert {r[0]: r[1] for r in approx.approx_top_products(lines, 0.1).collect()} == {2**60 + 1: 5, 2**60 + 2: 4, None: 3}
