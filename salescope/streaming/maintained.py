@@ -177,9 +177,11 @@ def entity_report_aggregate(lines: DataFrame, dim: DataFrame, key: str, distinct
 # ---------------------------------------------------------------- jobs
 
 
-def _run(spark: SparkSession, job: str, source_dir: str, aggregate: DataFrame, finish, max_files_per_trigger=None) -> DataFrame:
-    result_path = table_location(spark, job, source_dir, "result")
-    checkpoint_path = table_location(spark, job, source_dir, "checkpoint")
+def _run(spark: SparkSession, job: str, source_dir: str, aggregate: DataFrame, finish, settings: tuple = ()) -> DataFrame:
+    """Consume what has arrived and return the result. Runs with other ``settings`` keep a result and progress of their own."""
+    own = "-".join(["", *map(str, settings)])
+    result_path = table_location(spark, job, source_dir, f"result{own}")
+    checkpoint_path = table_location(spark, job, source_dir, f"checkpoint{own}")
     query = maintain(aggregate, finish, result_path, checkpoint_path)
     query.awaitTermination()
     return read_result(spark, aggregate, finish, result_path)
@@ -236,7 +238,7 @@ def streaming_customer_report(
     def finish(measures: DataFrame) -> DataFrame:
         return reports.finish_customer_report(measures, customers, as_of, vip_sales, min_months)
 
-    return _run(spark, "streaming_customer_report", source or source_dir, agg, finish)
+    return _run(spark, "streaming_customer_report", source or source_dir, agg, finish, (as_of, vip_sales, min_months))
 
 
 def streaming_product_report(
@@ -250,4 +252,4 @@ def streaming_product_report(
     def finish(measures: DataFrame) -> DataFrame:
         return reports.finish_product_report(measures, products, as_of, mid, high)
 
-    return _run(spark, "streaming_product_report", source or source_dir, agg, finish)
+    return _run(spark, "streaming_product_report", source or source_dir, agg, finish, (as_of, mid, high))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salescope.operators.reports import customer_report
 from salescope.plans import jobs
+from salescope.sources import load_star
 from salescope.sources.tables import read_table
 from salescope.streaming import maintained
 from tests.conftest import as_bag, data_dir
@@ -68,3 +71,11 @@ def test_stream_survives_restarts(spark, landing, stream_job, batch_job):
     else:
         batch = getattr(jobs, batch_job)(spark, source)
         assert as_bag(got.collect()) == as_bag(batch.select(*got.columns).collect())
+
+
+def test_other_report_settings_change_the_result(spark):
+    folder = data_dir("sf0.001")
+    for as_of, vip_sales in ((dt.date(2025, 1, 15), 5000), (dt.date(2026, 3, 1), 100)):
+        kept = maintained.streaming_customer_report(spark, folder, as_of=as_of, vip_sales=vip_sales)
+        star = load_star(spark, folder)
+        assert as_bag(kept.collect()) == as_bag(customer_report(star.sales, star.customers, as_of, vip_sales).collect())
