@@ -9,20 +9,23 @@ run until all available lines are consumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions import month_start
 from salescope.operators import reports, shares, trends
+from salescope.operators.joins import attach_to_keys
 from salescope.operators.measures import sums_from_keys
 from salescope.plans.outputs import publish, published, table_location
 from salescope.sources import load_star
 from salescope.streaming.sources import order_line_stream
 
 REPORT_DATE = dt.date(2025, 1, 15)
-
+#: Parts into which the lines of one key are split where they meet the dimension.
+SALTS = 16
 
 
 def _null_long() -> Column:
@@ -76,19 +79,39 @@ def read_result(spark: SparkSession, aggregate: DataFrame, finish: Callable[[Dat
 # ---------------------------------------------------------------- aggregates
 
 
+def without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of an Arrow batch once."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def seen_once(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first comes.
+
+    Spark sends all copies of a row to the task that remembers it. Copies in the same Arrow
+    batch are dropped before that, so a value on a third of all lines sends that task one row
+    for each batch of some thousand lines.
+    """
+    return rows.mapInArrow(without_near_repeats, rows.schema).dropDuplicates()
+
+
+def _values(**columns: str) -> Column:
+    """One row per named column that is not null: its name as ``of`` and its text as ``value``."""
+    values = [F.struct(F.lit(name).alias("of"), F.col(c).cast("string").alias("value")) for name, c in columns.items()]
+    return F.inline(F.filter(F.array(*values), lambda v: v["value"].isNotNull()))
+
+
+def _one_of(name: str) -> Column:
+    return F.when(F.col("of") == name, F.lit(1).cast("bigint"))
+
+
 def kpi_aggregate(lines: DataFrame) -> DataFrame:
     """Sums of amount and units plus exact distinct orders and buyers, as one row."""
     g = F.lit(0)
     all_lines = _branch(lines, g=g, sales=F.col("sales_amount"), qty=F.col("quantity"), o=_null_long(), c=_null_long())
-    orders = _branch(
-        lines.filter(F.col("order_number").isNotNull()).dropDuplicates(["order_number"]),
-        g=g, sales=_null_long(), qty=_null_long(), o=F.lit(1).cast("bigint"), c=_null_long(),
-    )
-    buyers = _branch(
-        lines.filter(F.col("customer_key").isNotNull()).dropDuplicates(["customer_key"]),
-        g=g, sales=_null_long(), qty=_null_long(), o=_null_long(), c=F.lit(1).cast("bigint"),
-    )
-    return all_lines.unionByName(orders).unionByName(buyers).groupBy("g").agg(
+    values = seen_once(lines.select(_values(order="order_number", buyer="customer_key")))
+    distinct = _branch(values, g=g, sales=_null_long(), qty=_null_long(), o=_one_of("order"), c=_one_of("buyer"))
+    return all_lines.unionByName(distinct).groupBy("g").agg(
         F.sum("sales").alias("total_sales"), F.sum("qty").alias("total_quantity"),
         F.sum("o").alias("orders"), F.sum("c").alias("buyers"),
     )
@@ -108,7 +131,7 @@ def monthly_aggregate(lines: DataFrame) -> DataFrame:
     dated = lines.filter(F.col("order_date").isNotNull()).withColumn("month", month_start("order_date"))
     all_lines = _branch(dated, month=F.col("month"), sales=F.col("sales_amount"), qty=F.col("quantity"), c=_null_long())
     buyers = _branch(
-        dated.filter(F.col("customer_key").isNotNull()).dropDuplicates(["month", "customer_key"]),
+        seen_once(dated.filter(F.col("customer_key").isNotNull()).select("month", "customer_key")),
         month=F.col("month"), sales=_null_long(), qty=_null_long(), c=F.lit(1).cast("bigint"),
     )
     return all_lines.unionByName(buyers).groupBy("month").agg(
@@ -139,39 +162,51 @@ def product_sales_aggregate(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
 
 
-def _matched(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    keys = dim.select(F.col(key).alias("_matched_key"))
-    return lines.join(keys, lines[key] == keys["_matched_key"], "left")
-
-
 def entity_report_aggregate(lines: DataFrame, dim: DataFrame, key: str, distinct_item: str, distinct_as: str) -> DataFrame:
-    """Per matched dimension key (NULL for unmatched lines) over dated lines.
+    """Measures of dated lines per ``key``, for :func:`entity_measures` to finish.
 
-    Exact distinct orders and distinct ``distinct_item`` values come from
-    streaming de-duplication on ``(matched key, value)``.
+    Sums and dates are kept per key of the lines, which needs no join. Distinct orders and
+    ``distinct_item`` values are counted per key of ``dim``, and once for all lines that
+    match none. For this, lines of one key meet the dimension in ``SALTS`` parts.
     """
-    dated = _matched(lines.filter(F.col("order_date").isNotNull()), dim, key)
-    m = F.col("_matched_key")
+    dated = lines.filter(F.col("order_date").isNotNull())
     all_lines = _branch(
-        dated, k=m, sales=F.col("sales_amount"), qty=F.col("quantity"),
+        dated, k=F.col(key), sales=F.col("sales_amount"), qty=F.col("quantity"),
         first=F.col("order_date"), last=F.col("order_date"), o=_null_long(), d=_null_long(),
     )
-    orders = _branch(
-        dated.filter(F.col("order_number").isNotNull()).dropDuplicates(["_matched_key", "order_number"]),
-        k=m, sales=_null_long(), qty=_null_long(), first=_null_date(), last=_null_date(), o=F.lit(1).cast("bigint"), d=_null_long(),
-    )
-    items = _branch(
-        dated.filter(F.col(distinct_item).isNotNull()).dropDuplicates(["_matched_key", distinct_item]),
-        k=m, sales=_null_long(), qty=_null_long(), first=_null_date(), last=_null_date(), o=_null_long(), d=F.lit(1).cast("bigint"),
+    values = dated.select(key, _values(order="order_number", item=distinct_item))
+    values = values.mapInArrow(without_near_repeats, values.schema).withColumn("_salt", F.pmod(F.xxhash64("of", "value"), F.lit(SALTS)))
+    keys = dim.select(F.col(key).alias("_matched_key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_key_salt"))
+    matched = values.join(keys, (values[key] == keys["_matched_key"]) & (values["_salt"] == keys["_key_salt"]), "left")
+    distinct = _branch(
+        matched.select("_matched_key", "of", "value").dropDuplicates(),
+        k=F.col("_matched_key"), sales=_null_long(), qty=_null_long(), first=_null_date(), last=_null_date(), o=_one_of("order"), d=_one_of("item"),
     )
-    return all_lines.unionByName(orders).unionByName(items).groupBy("k").agg(
-        F.coalesce(F.sum("o"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.sum("sales").cast("bigint").alias("total_sales"),
-        F.sum("qty").cast("bigint").alias("total_quantity"),
-        F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias(distinct_as),
+    return all_lines.unionByName(distinct).groupBy(F.col("k").alias(key)).agg(
+        F.sum("o").alias("total_orders"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("qty").alias("total_quantity"),
+        F.sum("d").alias(distinct_as),
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"),
-    ).withColumnRenamed("k", key)
+    )
+
+
+def entity_measures(kept: DataFrame, dim: DataFrame, key: str, distinct_as: str) -> DataFrame:
+    """One row per matched key, and one with a null key for all lines that match none."""
+
+    def total(name: str) -> Column:
+        return F.sum(name).cast("bigint")
+
+    matched = attach_to_keys(kept, dim, key, [], "_matched_key")
+    return matched.groupBy(F.col("_matched_key").alias(key)).agg(
+        F.coalesce(total("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        total("total_sales").alias("total_sales"),
+        total("total_quantity").alias("total_quantity"),
+        F.coalesce(total(distinct_as), F.lit(0)).cast("bigint").alias(distinct_as),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 # ---------------------------------------------------------------- jobs
@@ -181,7 +216,7 @@ def _run(spark: SparkSession, job: str, source_dir: str, aggregate: DataFrame, f
     """Consume what has arrived and return the result. Runs with other ``settings`` keep a result and progress of their own."""
     own = "-".join(["", *map(str, settings)])
     result_path = table_location(spark, job, source_dir, f"result{own}")
-    checkpoint_path = table_location(spark, job, source_dir, f"checkpoint{own}")
+    checkpoint_path = table_location(spark, job, source_dir, f"progress{own}")
     query = maintain(aggregate, finish, result_path, checkpoint_path)
     query.awaitTermination()
     return read_result(spark, aggregate, finish, result_path)
@@ -236,6 +271,7 @@ def streaming_customer_report(
     agg = entity_report_aggregate(_lines(spark, source_dir, source, max_files_per_trigger), customers, "customer_key", "product_key", "total_products")
 
     def finish(measures: DataFrame) -> DataFrame:
+        measures = entity_measures(measures, customers, "customer_key", "total_products")
         return reports.finish_customer_report(measures, customers, as_of, vip_sales, min_months)
 
     return _run(spark, "streaming_customer_report", source or source_dir, agg, finish, (as_of, vip_sales, min_months))
@@ -250,6 +286,7 @@ def streaming_product_report(
     agg = entity_report_aggregate(_lines(spark, source_dir, source, max_files_per_trigger), products, "product_key", "customer_key", "total_customers")
 
     def finish(measures: DataFrame) -> DataFrame:
+        measures = entity_measures(measures, products, "product_key", "total_customers")
         return reports.finish_product_report(measures, products, as_of, mid, high)
 
     return _run(spark, "streaming_product_report", source or source_dir, agg, finish, (as_of, mid, high))

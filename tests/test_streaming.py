@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -79,3 +80,21 @@ def test_other_report_settings_change_the_result(spark):
         kept = maintained.streaming_customer_report(spark, folder, as_of=as_of, vip_sales=vip_sales)
         star = load_star(spark, folder)
         assert as_bag(kept.collect()) == as_bag(customer_report(star.sales, star.customers, as_of, vip_sales).collect())
+
+
+def test_a_frequent_value_is_sent_once_for_each_batch_of_lines():
+    """Null and repeated values, made up for the test."""
+    batch = pa.RecordBatch.from_pydict({"of": ["buyer"] * 5000, "value": ["7"] * 3000 + [None] * 1000 + ["8", "9"] * 500})
+    rows = [r for part in maintained.without_near_repeats([batch, batch.slice(0, 0)]) for r in part.to_pylist()]
+    assert sorted(rows, key=str) == sorted([{"of": "buyer", "value": v} for v in ("7", "8", "9", None)], key=str)
+
+
+def test_reports_of_one_customer_with_most_lines(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    star = load_star(spark, folder)
+    busiest = star.customers.agg(F.min("customer_key")).first()[0]
+    key = F.when(F.pmod(F.xxhash64("order_number"), F.lit(3)) == 0, F.col("customer_key")).otherwise(F.lit(busiest))
+    lines = star.sales.withColumn("customer_key", key)
+    lines.write.parquet(f"{scratch_dir}/lines")
+    kept = maintained.streaming_customer_report(spark, folder, source=f"{scratch_dir}/lines")
+    assert as_bag(kept.collect()) == as_bag(customer_report(lines, star.customers, maintained.REPORT_DATE).collect())
