@@ -62,7 +62,12 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 
 def peak_monthly_sales(sales: DataFrame) -> DataFrame:
     """Largest monthly sales total (NULL when there is no dated line)."""
-    return monthly_totals(sales).agg(F.max("total_sales").cast("bigint").alias("max_total_sales"))
+    return peak_of_months(monthly_totals(sales))
+
+
+def peak_of_months(per_month: DataFrame) -> DataFrame:
+    """Largest ``total_sales`` of a monthly series."""
+    return per_month.agg(F.max("total_sales").cast("bigint").alias("max_total_sales"))
 
 
 def _running(per_month: DataFrame, by_year: bool) -> DataFrame:
@@ -85,7 +90,12 @@ def running_sales(sales: DataFrame) -> DataFrame:
 
 def running_sales_ytd(sales: DataFrame) -> DataFrame:
     """Monthly sales with a running total that restarts every calendar year."""
-    return _running(monthly_totals(sales).select("date_time", "total_sales"), by_year=True).orderBy("date_time")
+    return running_sales_ytd_from_months(monthly_totals(sales))
+
+
+def running_sales_ytd_from_months(per_month: DataFrame) -> DataFrame:
+    """Running total over a ``(date_time, total_sales)`` monthly series that restarts every calendar year."""
+    return _running(per_month.select("date_time", "total_sales"), by_year=True).orderBy("date_time")
 
 
 def running_avg_price(sales: DataFrame) -> DataFrame:

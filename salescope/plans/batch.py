@@ -4,20 +4,23 @@ A run writes ``<root>/analytics_batch/<source>/run=<id>/<query>/`` as
 Parquet, one folder per query, and returns one row per query with its
 folder and row count.  Queries are submitted from a few driver threads at
 once, so small queries fill the cluster while large ones are still running;
-each query is still a distributed Spark job.
+each query is still a distributed Spark job.  Queries that only summarise a
+report of the same run read its written rows instead of the order lines.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators import quality, segments, trends
 from salescope.plans import jobs
 from salescope.plans.outputs import new_run_id, table_location
+from salescope.sources import load_star
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -93,6 +96,21 @@ BATCH_QUERIES: dict[str, Job] = {
 }
 
 
+def _month_series(by_month: DataFrame) -> DataFrame:
+    return by_month.withColumnRenamed("order_year", "date_time")
+
+
+#: Queries that follow from results of the same run: which ones, and how, given the order lines and these results.
+FROM_RESULTS: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
+    "product_segment_counts": (("product_report",), lambda sales, report: segments.product_segment_counts(report)),
+    "report_segment_summary": (("customer_report",), lambda sales, report: segments.report_segment_summary(report)),
+    "peak_monthly_sales": (("sales_by_month",), lambda sales, months: trends.peak_of_months(months)),
+    "running_sales": (("sales_by_month",), lambda sales, months: trends.running_sales_from_months(_month_series(months))),
+    "running_sales_ytd": (("sales_by_month",), lambda sales, months: trends.running_sales_ytd_from_months(_month_series(months))),
+    "sales_reconciliation": (("customer_report", "product_report", "category_share"), quality.reconciled),
+}
+
+
 def analytics_batch(
     spark: SparkSession,
     source_dir: str,
@@ -101,20 +119,35 @@ def analytics_batch(
 ) -> DataFrame:
     """Run every batch query on ``source_dir`` and write each result to its own folder.
 
+    A query of ``FROM_RESULTS`` waits for the results it needs and reads them; if the run
+    leaves one of them out, or runs another job under the query's name, that job is run.
     Returns ``(query_name, output_path, row_count)`` per query, counted from
     the written files.
     """
     selected = queries or BATCH_QUERIES
     run_folder = table_location(spark, "analytics_batch", source_dir, f"run={new_run_id()}")
 
-    def run(item: tuple[str, Job]) -> tuple[str, str]:
-        name, job = item
+    def follows(name: str) -> bool:
+        needed = FROM_RESULTS.get(name, ((), None))[0]
+        return bool(needed) and all(selected.get(n) is BATCH_QUERIES[n] for n in (name, *needed))
+
+    paths: dict[str, Future[str]] = {}
+
+    def run(name: str) -> str:
         path = os.path.join(run_folder, name)
-        job(spark, source_dir).write.mode("errorifexists").parquet(path)
-        return name, path
+        if follows(name):
+            needed, derive = FROM_RESULTS[name]
+            result = derive(load_star(spark, source_dir).sales, *[spark.read.parquet(paths[n].result()) for n in needed])
+        else:
+            result = selected[name](spark, source_dir)
+        result.write.mode("errorifexists").parquet(path)
+        return path
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        written = list(pool.map(run, selected.items()))
+        # Results are submitted before what follows from them, so a waiting thread never keeps them from starting.
+        for name in sorted(selected, key=follows):
+            paths[name] = pool.submit(run, name)
+    written = [(name, paths[name].result()) for name in selected]
 
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

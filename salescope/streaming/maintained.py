@@ -95,10 +95,10 @@ def seen_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(without_near_repeats, rows.schema).dropDuplicates()
 
 
-def _values(**columns: str) -> Column:
-    """One row per named column that is not null: its name as ``of`` and its text as ``value``."""
+def _values(lines: DataFrame, *kept: str, **columns: str) -> DataFrame:
+    """The ``kept`` columns with each named column that is not null: its name as ``of`` and its text as ``value``."""
     values = [F.struct(F.lit(name).alias("of"), F.col(c).cast("string").alias("value")) for name, c in columns.items()]
-    return F.inline(F.filter(F.array(*values), lambda v: v["value"].isNotNull()))
+    return lines.select(*kept, F.inline(F.array(*values))).where(F.col("value").isNotNull())
 
 
 def _one_of(name: str) -> Column:
@@ -109,7 +109,7 @@ def kpi_aggregate(lines: DataFrame) -> DataFrame:
     """Sums of amount and units plus exact distinct orders and buyers, as one row."""
     g = F.lit(0)
     all_lines = _branch(lines, g=g, sales=F.col("sales_amount"), qty=F.col("quantity"), o=_null_long(), c=_null_long())
-    values = seen_once(lines.select(_values(order="order_number", buyer="customer_key")))
+    values = seen_once(_values(lines, order="order_number", buyer="customer_key"))
     distinct = _branch(values, g=g, sales=_null_long(), qty=_null_long(), o=_one_of("order"), c=_one_of("buyer"))
     return all_lines.unionByName(distinct).groupBy("g").agg(
         F.sum("sales").alias("total_sales"), F.sum("qty").alias("total_quantity"),
@@ -174,7 +174,7 @@ def entity_report_aggregate(lines: DataFrame, dim: DataFrame, key: str, distinct
         dated, k=F.col(key), sales=F.col("sales_amount"), qty=F.col("quantity"),
         first=F.col("order_date"), last=F.col("order_date"), o=_null_long(), d=_null_long(),
     )
-    values = dated.select(key, _values(order="order_number", item=distinct_item))
+    values = _values(dated, key, order="order_number", item=distinct_item)
     values = values.mapInArrow(without_near_repeats, values.schema).withColumn("_salt", F.pmod(F.xxhash64("of", "value"), F.lit(SALTS)))
     keys = dim.select(F.col(key).alias("_matched_key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_key_salt"))
     matched = values.join(keys, (values[key] == keys["_matched_key"]) & (values["_salt"] == keys["_key_salt"]), "left")

@@ -84,3 +84,13 @@ def test_analytics_batch_writes_every_query(spark):
     assert set(summary) == set(chosen)
     assert summary["sales_by_month"]["row_count"] == jobs.sales_by_month(spark, folder).count()
     assert os.path.isdir(summary["total_sales"]["output_path"])
+
+
+def test_batch_queries_that_follow_from_results_equal_their_own_jobs(spark):
+    folder = data_dir("odd")
+    names = {n for name, (needed, _) in batch.FROM_RESULTS.items() for n in (name, *needed)}
+    summary = {r["query_name"]: r for r in batch.analytics_batch(spark, folder, {n: batch.BATCH_QUERIES[n] for n in names}).collect()}
+    for name in batch.FROM_RESULTS:
+        assert as_bag(spark.read.parquet(summary[name]["output_path"]).collect()) == as_bag(batch.BATCH_QUERIES[name](spark, folder).collect()), name
+    alone = batch.analytics_batch(spark, folder, {"running_sales": batch.BATCH_QUERIES["running_sales"]}).first()
+    assert alone["row_count"] == summary["running_sales"]["row_count"]
