@@ -24,7 +24,9 @@ from salescope.sources import load_star
 from salescope.streaming.sources import order_line_stream
 
 REPORT_DATE = dt.date(2025, 1, 15)
-#: Parts into which the lines of one key are split where they meet the dimension.
+#: Dimension keys that are sent whole to every task; a larger dimension is shuffled.
+MOST_KEYS = 1_000_000
+#: Parts into which the lines of one key are split where they meet a shuffled dimension.
 SALTS = 16
 
 
@@ -162,12 +164,23 @@ def product_sales_aggregate(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
 
 
+def _matched(values: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``values`` with the key of ``dim`` that they match as ``_matched_key``, without a task for all lines of a key."""
+    keys = dim.select(F.col(key).alias("_matched_key"))
+    if keys.count() <= MOST_KEYS:
+        return values.join(F.broadcast(keys), values[key] == keys["_matched_key"], "left")
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))
+    keys = keys.withColumn("_key_salt", F.explode(salts)).hint("merge")
+    salted = values.withColumn("_salt", F.pmod(F.xxhash64("of", "value"), F.lit(SALTS)))
+    return salted.join(keys, (salted[key] == keys["_matched_key"]) & (salted["_salt"] == keys["_key_salt"]), "left")
+
+
 def entity_report_aggregate(lines: DataFrame, dim: DataFrame, key: str, distinct_item: str, distinct_as: str) -> DataFrame:
     """Measures of dated lines per ``key``, for :func:`entity_measures` to finish.
 
     Sums and dates are kept per key of the lines, which needs no join. Distinct orders and
     ``distinct_item`` values are counted per key of ``dim``, and once for all lines that
-    match none. For this, lines of one key meet the dimension in ``SALTS`` parts.
+    match none.
     """
     dated = lines.filter(F.col("order_date").isNotNull())
     all_lines = _branch(
@@ -175,9 +188,7 @@ def entity_report_aggregate(lines: DataFrame, dim: DataFrame, key: str, distinct
         first=F.col("order_date"), last=F.col("order_date"), o=_null_long(), d=_null_long(),
     )
     values = _values(dated, key, order="order_number", item=distinct_item)
-    values = values.mapInArrow(without_near_repeats, values.schema).withColumn("_salt", F.pmod(F.xxhash64("of", "value"), F.lit(SALTS)))
-    keys = dim.select(F.col(key).alias("_matched_key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))).alias("_key_salt"))
-    matched = values.join(keys, (values[key] == keys["_matched_key"]) & (values["_salt"] == keys["_key_salt"]), "left")
+    matched = _matched(values.mapInArrow(without_near_repeats, values.schema), dim, key)
     distinct = _branch(
         matched.select("_matched_key", "of", "value").dropDuplicates(),
         k=F.col("_matched_key"), sales=_null_long(), qty=_null_long(), first=_null_date(), last=_null_date(), o=_one_of("order"), d=_one_of("item"),

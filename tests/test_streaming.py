@@ -89,7 +89,9 @@ def test_a_frequent_value_is_sent_once_for_each_batch_of_lines():
     assert sorted(rows, key=str) == sorted([{"of": "buyer", "value": v} for v in ("7", "8", "9", None)], key=str)
 
 
-def test_reports_of_one_customer_with_most_lines(spark, scratch_dir):
+@pytest.mark.parametrize("most_keys", [0, maintained.MOST_KEYS])
+def test_reports_of_one_customer_with_most_lines(spark, scratch_dir, monkeypatch, most_keys):
+    monkeypatch.setattr(maintained, "MOST_KEYS", most_keys)
     folder = data_dir("sf0.001")
     star = load_star(spark, folder)
     busiest = star.customers.agg(F.min("customer_key")).first()[0]
