@@ -443,8 +443,8 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine lines with an unknown product or customer; keep the rest as clean lines.
 
-    One pass writes both tables as the two ``line_status`` partitions of one
-    folder: ``line_status=quarantine`` holds the orphans with their flags and
+    One pass writes both tables as the two ``line_status`` partitions of a new
+    version, so a run that fails leaves the last one in place: ``line_status=quarantine`` holds the orphans with their flags and
     ``line_status=clean`` the remaining lines.  Returns the quarantine table.
     """
     t = load_star(spark, source_dir)
@@ -452,15 +452,15 @@ def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     orphan = F.col("unknown_product") | F.col("unknown_customer")
     path = table_location(spark, "orphan_sales_lines", source_dir, "sales_lines")
     marked = flagged.withColumn("line_status", F.when(orphan, "quarantine").otherwise("clean"))
-    marked.write.mode("overwrite").partitionBy("line_status").parquet(path)
+    publish(marked, path, "line_status")
     columns = [f.name for f in FACT_SALES.fields] + ["unknown_product", "unknown_customer"]
-    return spark.read.schema(marked.schema).parquet(path).filter(F.col("line_status") == "quarantine").select(*columns)
+    return spark.read.schema(marked.schema).parquet(published(spark, path)).filter(F.col("line_status") == "quarantine").select(*columns)
 
 
 def clean_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines kept as clean by the last ``orphan_sales_lines`` run on ``source_dir``."""
     path = table_location(spark, "orphan_sales_lines", source_dir, "sales_lines")
-    return spark.read.parquet(path).filter(F.col("line_status") == "clean").select(*[f.name for f in FACT_SALES.fields])
+    return spark.read.parquet(published(spark, path)).filter(F.col("line_status") == "clean").select(*[f.name for f in FACT_SALES.fields])
 
 
 def sales_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,9 +65,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(place) and files.getFileStatus(place).isFile()
 
 
-def publish(table: DataFrame, path: str) -> None:
+def publish(table: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new version of the table at ``path``; readers find the old one until it is complete."""
-    table.write.mode("errorifexists").parquet(f"{path}/version-{time.time_ns():020d}-{new_run_id()}")
+    table.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/version-{time.time_ns():020d}-{new_run_id()}")
 
 
 def published(spark: SparkSession, path: str) -> str | None:
