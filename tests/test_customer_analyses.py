@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.activity import active_customers, time_to_next_order
 from salescope.operators.paths import next_category_paths
-from salescope.operators.people import lowest_connected, matching_customers
+from salescope.operators.people import lowest_connected, matching_customers, same_person_links
 from salescope.operators.recommend import product_recommendations
 from salescope.operators.reorder import reorder_prediction
 from salescope.plans import jobs
@@ -70,6 +70,11 @@ def test_matching_on_the_delivered_customers(spark):
         assert found == persons(rows)
 
 
+def test_names_without_a_character_are_never_sent_whole_to_every_task(spark):
+    links = same_person_links(load_star(spark, data_dir("sf0.001")).customers)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chains_are_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "node long, peer long")
     assert {r["lowest"] for r in lowest_connected(links).collect()} == {0, 1000}
