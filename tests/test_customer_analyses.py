@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from salescope.operators.activity import active_customers, time_to_next_order
 from salescope.operators.paths import next_category_paths
 from salescope.operators.people import lowest_connected, matching_customers, same_person_links
-from salescope.operators.recommend import product_recommendations
+from salescope.operators import recommend
+from salescope.operators.recommend import best_fresh, product_recommendations
 from salescope.operators.reorder import reorder_prediction
 from salescope.plans import jobs
 from salescope.sources import load_star
@@ -196,3 +197,19 @@ def test_recommendations_are_bought_nearly_as_often_as_best_sellers(spark):
         after.setdefault(customer, set()).add(product)
     best = sum(bool(after.get(c, set()) & set([p for p in sellers if p not in own][:10])) for c, own in bought.items())
     assert best >= 100 and hits >= 0.8 * best
+
+
+def test_best_products_equal_comparing_all_of_them(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "FIRST_PRODUCTS", 8)
+    rng = random.Random(4)
+    people = {i: [rng.uniform(-1, 1) for _ in range(3)] for i in range(1, 40)}
+    goods = {i: [rng.uniform(-1, 1) * 8 / i for _ in range(3)] for i in range(1, 120)}
+    bought = {(i, p) for i in people for p in goods if p % i == 0 or i == 39 and p > 4}
+    frames = [spark.createDataFrame(list(rows.items()), "id int, features array<float>") for rows in (people, goods)]
+    found = best_fresh(*frames, spark.createDataFrame(list(bought), "customer_key long, product_key long"), 5)
+
+    def fit(i, p):
+        return sum(a * b for a, b in zip(people[i], goods[p]))
+
+    expected = {i: sorted((p for p in goods if (i, p) not in bought), key=lambda p: -fit(i, p))[:5] for i in people}
+    assert {r["id"]: r["keys"] for r in found.collect()} == expected
