@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators.activity import active_customers, time_to_next_order
 from salescope.operators.paths import next_category_paths
+from salescope.operators.baskets import basket_pairs
 from salescope.operators.people import lowest_connected, matching_customers, same_person_links
 from salescope.operators import recommend
 from salescope.operators.recommend import best_fresh, product_recommendations
@@ -213,3 +214,9 @@ def test_best_products_equal_comparing_all_of_them(spark, monkeypatch):
 
     expected = {i: sorted((p for p in goods if (i, p) not in bought), key=lambda p: -fit(i, p))[:5] for i in people}
     assert {r["id"]: r["keys"] for r in found.collect()} == expected
+
+
+def test_equally_frequent_pairs_are_in_a_fixed_order(spark):
+    lines = [(f"SO{order}", product) for order in range(40) for product in (order * 7 % 40, 100 + order)]
+    found = [(r["product_a"], r["product_b"]) for r in basket_pairs(spark.createDataFrame(lines, "order_number string, product_key long")).collect()]
+    assert len(found) == 40 and found == sorted(found)
