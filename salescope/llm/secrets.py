@@ -32,8 +32,7 @@ HARMLESS_BEFORE = r"(?i)(commit|sha-?\d*|md5|checksum|digest|uuid|isbn|etag|revi
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 #: Most different labelled findings that the forest is trained on, half of them of each label; those with the smallest hash are taken.
 TRAINING_ROWS = 20_000
-#: The dictionary holds the most common words of about so many texts, chosen by their hash.
-DICTIONARY_TEXTS = 4000
+#: The dictionary holds so many of the most common words of all texts.
 DICTIONARY_WORDS = 1000
 #: Neighbouring words are told apart by so many hash values.
 WORD_HASHES = 32
@@ -68,9 +67,7 @@ def labelled(findings: DataFrame) -> DataFrame:
 
 def _dictionary(docs: DataFrame) -> list[str]:
     """Common words of at least four letters, by the number of texts that hold them."""
-    share = min(1.0, DICTIONARY_TEXTS / max(1, docs.count()))
-    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
-    words = some.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,}\b"), F.lit(0)))).alias("word"))
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,}\b"), F.lit(0)))).alias("word"))
     counts = words.groupBy("word").count().where("count > 1")
     return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 

@@ -265,6 +265,12 @@ def test_copies_of_one_finding_do_not_fill_the_training_sample(spark, monkeypatc
     assert all(r["is_secret"] == ("token" in texts[r["doc_id"]]) for r in found)
 
 
+def test_the_dictionary_counts_the_words_of_all_texts(spark):
+    rare = [a + b + "word" for a in "abcde" for b in "abcde"]
+    texts = [(i, f"{rare[i % 6000]} common" if i % 6000 < len(rare) else "common") for i in range(12_000)]
+    assert secrets._dictionary(documents(spark, texts)) == ["common", *rare]
+
+
 def test_page_layout(spark):
     page = """<title>no</title><h1>Top &amp; more</h1>a <b>b</b><br>c<p>one<p>two<ul><li>x<li>y<ol><li>z</ol></ul>
     <table><tr><th>Name<th>N<tr><td>Alpha<td>1</table><div hidden>no</div><i style="display: none">no</i><script>no</script>"""
