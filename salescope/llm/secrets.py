@@ -30,8 +30,8 @@ ISSUED = r"^(AKIA[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{
 HARMLESS = r"^([0-9+/_-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 HARMLESS_BEFORE = r"(?i)(commit|sha-?\d*|md5|checksum|digest|uuid|isbn|etag|revision)\W{0,4}$"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
-#: Most different labelled findings that the forest is trained on, half of them of each label; those with the smallest hash are taken.
-TRAINING_ROWS = 20_000
+#: Most different labelled findings that the forest is trained on, half of them of each label; None is all of them.
+TRAINING_ROWS: int | None = None
 #: The dictionary holds so many of the most common words of all texts.
 DICTIONARY_WORDS = 1000
 #: Neighbouring words are told apart by so many hash values.
@@ -97,6 +97,15 @@ def _features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return HashingTF(numFeatures=WORD_HASHES, binary=True, inputCol="near", outputCol="words").transform(described)
 
 
+def _training_rows(examples: DataFrame) -> DataFrame:
+    """Each different labelled finding once with and once without the text around it."""
+    different = examples.groupBy("candidate", "before", "label").agg(F.min("path").alias("path"), F.min("after").alias("after"))
+    shown = different.orderBy(F.xxhash64("candidate", "before"), "candidate", "before")
+    if TRAINING_ROWS is not None:
+        shown = shown.where("label = 1").limit(TRAINING_ROWS // 2).union(shown.where("label = 0").limit(TRAINING_ROWS // 2))
+    return shown.unionByName(shown.withColumns({"before": F.lit(""), "after": F.lit("")}))
+
+
 def find_secrets(docs: DataFrame, examples: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """Credentials in whole texts.
 
@@ -114,10 +123,7 @@ def find_secrets(docs: DataFrame, examples: DataFrame | None = None, least: floa
     findings = candidates(docs.select("doc_id", "text", "source")).checkpoint()
     dictionary = _dictionary(docs)
     examples = labelled(findings) if examples is None else examples
-    different = examples.groupBy("candidate", "before", "label").agg(F.min("path").alias("path"), F.min("after").alias("after"))
-    different = different.orderBy(F.xxhash64("candidate", "before"), "candidate", "before")
-    shown = different.where("label = 1").limit(TRAINING_ROWS // 2).union(different.where("label = 0").limit(TRAINING_ROWS // 2))
-    shown = shown.unionByName(shown.withColumns({"before": F.lit(""), "after": F.lit("")}))
+    shown = _training_rows(examples)
     shown = _features(shown, dictionary).select("label", *FEATURES).checkpoint()
     labels = [r["label"] for r in shown.select("label").distinct().collect()]
     if len(labels) == 2:

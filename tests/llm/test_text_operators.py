@@ -271,6 +271,12 @@ def test_the_dictionary_counts_the_words_of_all_texts(spark):
     assert secrets._dictionary(documents(spark, texts)) == ["common", *rare]
 
 
+def test_the_forest_learns_from_all_different_findings(spark):
+    # Made-up findings.
+    findings = spark.range(24_000).selectExpr("'x' as path", "concat('made-up-', id) as candidate", "'token=' as before", "'' as after", "double(id % 2) as label")
+    assert secrets._training_rows(findings).count() == 48_000
+
+
 def test_page_layout(spark):
     page = """<title>no</title><h1>Top &amp; more</h1>a <b>b</b><br>c<p>one<p>two<ul><li>x<li>y<ol><li>z</ol></ul>
     <table><tr><th>Name<th>N<tr><td>Alpha<td>1</table><div hidden>no</div><i style="display: none">no</i><script>no</script>"""
