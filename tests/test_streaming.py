@@ -17,6 +17,7 @@ from salescope.plans import jobs
 from salescope.sources import load_star
 from salescope.sources.tables import read_table
 from salescope.streaming import maintained
+from salescope.streaming.sources import order_line_stream
 from tests.conftest import as_bag, data_dir
 
 
@@ -100,3 +101,12 @@ def test_reports_of_one_customer_with_most_lines(spark, scratch_dir, monkeypatch
     lines.write.parquet(f"{scratch_dir}/lines")
     kept = maintained.streaming_customer_report(spark, folder, source=f"{scratch_dir}/lines")
     assert as_bag(kept.collect()) == as_bag(customer_report(lines, star.customers, maintained.REPORT_DATE).collect())
+
+
+def test_what_a_stream_remembers_is_kept_on_disk(spark, scratch_dir):
+    lines = order_line_stream(spark, f"{data_dir('sf0.001')}/fact_sales.parquet")
+    query = maintained.maintain(maintained.kpi_aggregate(lines), maintained.finish_kpi, f"{scratch_dir}/result", f"{scratch_dir}/progress")
+    query.awaitTermination()
+    operators = query.recentProgress[0]["stateOperators"]
+    assert operators and all(any(name.startswith("rocksdb") for name in o["customMetrics"]) for o in operators)
+    assert not any(spark.conf.get(name, None) for name in maintained.STATE_ON_DISK)
