@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salescope.operators.reports import customer_report
+from salescope.operators.reports import customer_measures, customer_report
 from salescope.plans import jobs
 from salescope.sources import load_star
 from salescope.sources.tables import read_table
@@ -110,3 +110,17 @@ def test_what_a_stream_remembers_is_kept_on_disk(spark, scratch_dir):
     operators = query.recentProgress[0]["stateOperators"]
     assert operators and all(any(name.startswith("rocksdb") for name in o["customMetrics"]) for o in operators)
     assert not any(spark.conf.get(name, None) for name in maintained.STATE_ON_DISK)
+
+
+def test_measures_grow_by_batches_and_a_repeated_batch_counts_once(spark, scratch_dir):
+    star = load_star(spark, data_dir("sf0.001"))
+    batch = F.pmod(F.xxhash64("order_number", "product_key"), F.lit(5)) + 1
+    for n in (1, 2, 3, 3, 4, 5):
+        kept = maintained.add_to_measures(star.sales.where(batch == n), star.customers, "customer_key", "product_key", "total_products", scratch_dir, n)
+    expected = customer_measures(star.sales, star.customers)
+    assert as_bag(kept.select(*expected.columns).collect()) == as_bag(expected.collect())
+
+
+def test_few_tables_hold_what_came_before():
+    assert [maintained.tables_up_to(n) for n in (0, 1, 6, 7, 8)] == [[], [1], [6, 4], [7, 6, 4], [8]]
+    assert max(len(maintained.tables_up_to(n)) for n in range(5000)) == 12
