@@ -12,12 +12,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators.activity import active_customers, time_to_next_order
 from salescope.operators.paths import next_category_paths
 from salescope.operators.baskets import basket_pairs
+from salescope.operators.cube import count_in_groups, sales_cube
 from salescope.operators.people import lowest_connected, matching_customers, same_person_links
 from salescope.operators import recommend
 from salescope.operators.recommend import best_fresh, product_recommendations
@@ -220,3 +222,30 @@ def test_equally_frequent_pairs_are_in_a_fixed_order(spark):
     lines = [(f"SO{order}", product) for order in range(40) for product in (order * 7 % 40, 100 + order)]
     found = [(r["product_a"], r["product_b"]) for r in basket_pairs(spark.createDataFrame(lines, "order_number string, product_key long")).collect()]
     assert len(found) == 40 and found == sorted(found)
+
+
+def test_distinct_values_of_groups_are_counted_across_batches():
+    """Orders with several countries and categories, made up for the test."""
+    rows = [("a", 2024, "France", "Bikes"), ("a", 2024, "France", None), ("a", 2024, None, "Bikes"), ("b", 2024, "France", "Bikes"), ("b", None, "France", "Bikes"), ("c", 2023, "france", "Bikes")]
+    expected = Counter()
+    for level in range(8):
+        once = {(v, *[None if level & bit else x for x, bit in zip(group, (4, 2, 1))]) for v, *group in rows}
+        expected.update((level, *group) for _, *group in once)
+    table = pa.table(dict(zip(["value", "order_year", "country", "category"], map(list, zip(*rows)))))
+    for size in (1, 2, 4, 6):
+        found = Counter()
+        for batch in count_in_groups(table.to_batches(max_chunksize=size)):
+            for r in batch.to_pylist():
+                found[r["level"], r["order_year"], r["country"], r["category"]] += r["number"]
+        assert found == expected
+
+
+def test_cube_of_lines_without_date_buyer_or_known_product(spark):
+    sales = spark.createDataFrame([("a", 1, 1, D("2024-01-01"), 5, 1), ("a", 1, 2, D("2024-01-01"), 7, 1), ("b", None, 9, None, 1, None)], "order_number string, customer_key long, product_key long, order_date date, sales_amount long, quantity long")
+    customers = spark.createDataFrame([(1, "France")], "customer_key long, country string")
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Clothing")], "product_key long, category string")
+    cube = sales_cube(sales, customers, products)
+    total = cube.where("not by_year and not by_country and not by_category").first()
+    assert tuple(total)[6:] == (13, 2, 2, 1)
+    undated = cube.where("by_year and order_year is null and not by_country and not by_category").first()
+    assert tuple(undated)[6:] == (1, None, 1, 0)
