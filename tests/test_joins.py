@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from salescope.operators import joins, reports
 from salescope.operators.joins import hot_keys, lookup
-from tests.conftest import as_bag
+from salescope.sources import load_star
+from tests.conftest import as_bag, data_dir
 
 
 def _lines(spark):
@@ -50,3 +53,16 @@ def test_hot_key_lines_spread_over_salts(spark):
     plan = salted._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64(" in plan and "explode" in plan.lower()
     assert "rand(" not in plan
+
+
+@pytest.mark.parametrize("measures,dim", [("product_measures", "products")])
+def test_a_larger_table_is_grouped_by_more_tasks(spark, monkeypatch, measures, dim):
+    star = load_star(spark, data_dir("sf0.001"))
+    usual = getattr(reports, measures)(star.sales, getattr(star, dim)).collect()
+    asked = []
+    monkeypatch.setattr(joins, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(reports, "tasks_for", lambda lines: asked.append(joins.tasks_for(lines)) or asked[-1])
+    assert as_bag(getattr(reports, measures)(star.sales, getattr(star, dim)).collect()) == as_bag(usual)
+    assert asked == [-(-star.sales.where("order_date is not null").count() // 100)]
+    spread = joins.lookup(star.sales, star.products, "product_key", ["category"], tasks=asked[0])
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
