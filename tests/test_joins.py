@@ -55,7 +55,7 @@ def test_hot_key_lines_spread_over_salts(spark):
     assert "rand(" not in plan
 
 
-@pytest.mark.parametrize("measures,dim", [("product_measures", "products")])
+@pytest.mark.parametrize("measures,dim", [("product_measures", "products"), ("customer_measures", "customers"), ("customer_orders", "customers")])
 def test_a_larger_table_is_grouped_by_more_tasks(spark, monkeypatch, measures, dim):
     star = load_star(spark, data_dir("sf0.001"))
     usual = getattr(reports, measures)(star.sales, getattr(star, dim)).collect()
