@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators.activity import active_customers, time_to_next_order
+from salescope.operators import paths
 from salescope.operators.paths import next_category_paths
 from salescope.operators.baskets import basket_pairs
 from salescope.operators.cube import count_in_groups, sales_cube
@@ -122,6 +123,23 @@ def test_paths_equal_a_plain_search(spark):
     assert next_category_paths(sales.limit(0), spark.createDataFrame(products, "product_key long, subcategory string")).count() == 0
 
 
+@pytest.mark.parametrize("entries", [1, 60, 1 << 20])
+def test_only_counts_of_paths_are_sent_however_many_customers_there_are(monkeypatch, entries):
+    monkeypatch.setattr(paths, "TABLE_ENTRIES", entries)
+    rng = random.Random(5)
+    journeys = [sorted({(rng.randint(0, 6), rng.choice([2, 3, 5, 7])) for _ in range(rng.randint(1, 12))}) for _ in range(40)]
+    by_day = {c: [{k for d, k in bought if d == day} for day in range(7)] for c, bought in enumerate(journeys)}
+    expected = plain_paths(by_day, 0.02)
+    kinds, level = [2, 5, 7], [(0,), (0, 1), (0, 1, 1), (2,), (2, 1, 0)]
+    wanted = {(place, k): expected.get((*(kinds[i] for i in path), kinds[k]), 0) for place, path in enumerate(level) for k in range(3)}
+    wanted = {key: n for key, n in wanted.items() if n}
+    for copies in (1, 3):
+        table = pa.table({"days": [[d for d, _ in b] for b in journeys] * copies, "kinds": [[k for _, k in b] for b in journeys] * copies})
+        sent = [r for batch in paths.continuations(level, kinds)(iter(table.to_batches(max_chunksize=17))) for r in batch.to_pylist()]
+        assert len(sent) == len(wanted)
+        assert {(r["path"], r["kind"]): r["customers"] for r in sent} == {key: n * copies for key, n in wanted.items()}
+
+
 def test_activity_and_waits_worked_out_by_hand(spark):
     days = [(1, "2024-01-01"), (1, "2024-01-04"), (1, "2024-01-08"), (2, "2024-01-02"), (2, "2024-01-02"), (None, "2024-01-20"), (3, None)]
     sales = spark.createDataFrame([(c, d and D(d)) for c, d in days], "customer_key long, order_date date")
