@@ -11,23 +11,30 @@ packed by hash range, where even the most common word has one entry for each tex
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.links import release_shuffles
 from salescope.llm.text_hashes import mix, word_blocks
+from salescope.plans.outputs import set_aside
 
 #: Share of trusted documents of a language that each of its thresholds keeps.
 KEPT_SHARE = 0.995
 #: One in so many trusted documents sets thresholds instead of training the model.
 HELD_OUT = 5
-#: Documents are scored in so many parts, one after another, to keep shuffle files small.
-PARTS = 4
+#: Word pairs are counted and valued in parts, one after another, to keep shuffle files small:
+#: one for so many characters of trusted text, and at most so many.
+PART_CHARACTERS = 1 << 23
+MOST_PARTS = 3
+#: Documents are scored in parts for the same reason: one for so many word pairs of the model, and at most so many.
+PART_PAIRS = 1 << 18
+MOST_SCORED_PARTS = 10
 #: Values of the model that one hash range holds, and the least number of ranges.
 RANGE_VALUES = 1 << 20
 LEAST_RANGES = 64
@@ -54,13 +61,19 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, words, before, counts in _sequences(batch.column(0)):
-            real = np.repeat(counts > 0, counts + 1)
-            words, before = words[real], before[real]
-            _, first, n = np.unique(_pair(before, words), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (before[first], words[first], n)], ["before", "word", "n"])
+def _pair_counts(part: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the word pairs whose hash falls into one of ``parts`` parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, before, counts in _sequences(batch.column(0)):
+                pairs = _pair(before, words)
+                own = np.repeat(counts > 0, counts + 1) & (pairs % np.uint64(parts) == part)
+                words, before = words[own], before[own]
+                _, first, n = np.unique(pairs[own], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (before[first], words[first], n)], ["before", "word", "n"])
+
+    return run
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -72,30 +85,34 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(k, max(0.1, k - (k + 1) * y * more / less)) for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def _discount(counts: DataFrame):
-    once, twice, more = _discounts(counts)
+def _discount(discounts: list[float]) -> Column:
+    once, twice, more = discounts
     return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
-def word_values(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """Values of words and pairs as ``before`` (null for a word), ``word`` and ``value``, and an unseen word's log probability.
+def known_words(pairs: DataFrame, discount: Column) -> tuple[DataFrame, Callable[[], None], float]:
+    """Each word with its probability ``p`` after an unseen context, and as a context its ``total`` and what is left, ``back``.
 
     ``pairs`` has ``before``, ``word`` and ``n``. A word's probability after an unseen
-    context follows from how many different words it was seen after.
+    context follows from how many different words it was seen after. Also returns what deletes
+    the table, and an unseen word's probability.
     """
-    words = pairs.groupBy("word").agg(F.count("*").alias("n")).checkpoint()
-    words = words.withColumn("discount", _discount(words))
-    total, left, size = words.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
+    words, delete_words = set_aside(pairs.groupBy("word").agg(F.count("*").alias("n")))
+    discounted = words.withColumn("discount", _discount(_discounts(words)))
+    total, left, size = discounted.agg(F.sum("n"), F.sum("discount"), F.count("*")).first()
     unseen = left / total / (size + 1) if total else 1.0
-    pairs = pairs.withColumn("discount", _discount(pairs))
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("back"))
-    known = words.select("word", ((F.col("n") - F.col("discount")) / F.lit(total or 1) + unseen).alias("p"))
-    known = known.join(contexts.withColumnRenamed("before", "word"), "word").checkpoint()
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back"))
+    known = discounted.select("word", ((F.col("n") - F.col("discount")) / F.lit(total or 1) + unseen).alias("p"))
+    known, delete_known = set_aside(known.join(contexts, "word"))
+    delete_words()
+    return known, delete_known, unseen
+
+
+def pair_values(pairs: DataFrame, known: DataFrame, discount: Column) -> DataFrame:
+    """What each word pair adds to the log probabilities of its words, as ``before``, ``word`` and ``value``."""
     likely = pairs.join(known.select(F.col("word").alias("before"), "total", "back"), "before").join(known.select("word", "p"), "word")
     backed = F.col("back") * F.col("p")
-    gain = F.log(((F.col("n") - F.col("discount")) / F.col("total") + backed) / backed)
-    single = known.select(F.lit(None).cast("long").alias("before"), "word", (F.log(F.col("p") / unseen) + F.log("back")).alias("value"))
-    return single.unionByName(likely.select("before", "word", gain.alias("value"))), float(np.log(unseen))
+    return likely.select("before", "word", F.log(((F.col("n") - discount) / F.col("total") + backed) / backed).alias("value"))
 
 
 def _by_range(grams: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -135,10 +152,11 @@ def _packed_values(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
 def _counted(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each n-gram of each text once, with its text's place and how often it occurs there."""
-    order = np.argsort(grams, kind="stable")
-    grams, places = grams[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (places[1:] != places[:-1])]))
-    return grams[first], places[first], np.diff(np.append(first, len(grams)))
+    own = grams + places * EDGE
+    order = np.argsort(own)
+    own = own[order]
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    return grams[order[first]], places[order[first]], np.diff(np.append(first, len(own)))
 
 
 def _packed_texts(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -214,26 +232,51 @@ def _perplexities(unseen: float) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Perplexity per word of each document under a model of ``texts``, and its share of repeated word pairs."""
-    spark = docs.sparkSession
-    pairs = texts.mapInArrow(_pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    pairs = pairs.persist(StorageLevel.DISK_ONLY)
-    ranges = max(LEAST_RANGES, 2 * pairs.count() // RANGE_VALUES)
+def _model(texts: DataFrame) -> tuple[DataFrame, int, int, float]:
+    """Packed values of the words and pairs of ``texts``, their ranges, the number of pairs, and an unseen word's log probability.
+
+    At any time, the disk holds each pair once, as a count or as a value, and the shuffle files of one part.
+    """
+    spark = texts.sparkSession
+    texts, delete_texts = set_aside(texts)
+    parts = min(MOST_PARTS, 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS)
     release_shuffles(spark)
-    values, unseen = word_values(pairs)
-    values = values.mapInArrow(_packed_values(ranges), _PACKED).checkpoint()
-    pairs.unpersist()
+    counted, size = [], 0
+    for part in range(parts):
+        pairs = texts.mapInArrow(_pair_counts(part, parts), "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+        counted.append(set_aside(pairs))
+        size += counted[-1][0].count()
+        del pairs
+        release_shuffles(spark)
+    delete_texts()
+    ranges = max(LEAST_RANGES, 2 * size // RANGE_VALUES)
+    pairs = reduce(DataFrame.unionByName, [pairs for pairs, _ in counted])
+    discount = _discount(_discounts(pairs))
+    known, delete_known, unseen = known_words(pairs, discount)
     release_shuffles(spark)
+    single = known.select(F.lit(None).cast("long").alias("before"), "word", (F.log(F.col("p") / unseen) + F.log("back")).alias("value"))
+    values = single.mapInArrow(_packed_values(ranges), _PACKED).checkpoint()
+    for pairs, delete_pairs in counted:
+        values = values.unionByName(pair_values(pairs, known, discount).mapInArrow(_packed_values(ranges), _PACKED).checkpoint())
+        delete_pairs()
+        release_shuffles(spark)
+    delete_known()
+    return values, ranges, size, float(np.log(unseen))
+
+
+def _scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Perplexity per word of each document under a model of ``texts``, and its share of repeated word pairs."""
+    values, ranges, size, unseen = _model(texts)
+    parts = min(MOST_SCORED_PARTS, 1 + size // PART_PAIRS)
     scores = None
-    for part in range(PARTS):
-        own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part).select("doc_id", "lang", "text")
+    for part in range(parts):
+        own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).select("doc_id", "lang", "text")
         joined = values.unionByName(own.mapInArrow(_packed_texts(ranges), _PACKED)).repartition("range")
         sums = joined.sortWithinPartitions("range", F.col("block").asc_nulls_first()).mapInArrow(_range_sums, _PACKED)
         done = sums.groupBy("block").applyInArrow(_perplexities(unseen), "doc_id long, lang string, perplexity double, repeated double").checkpoint()
         scores = done if scores is None else scores.unionByName(done)
         del joined, sums
-        release_shuffles(spark)
+        release_shuffles(docs.sparkSession)
     return scores
 
 

@@ -157,6 +157,16 @@ def test_quality_rejects_repeated_ordinary_words_and_sees_words_of_unspaced_scri
     assert not any(kept[i] for i in bad)
 
 
+def test_quality_is_the_same_however_many_parts_the_work_is_done_in(spark, monkeypatch):
+    texts = {i: " ".join(prose(i % 50, 40) + prose(i, 5)) for i in range(120)} | {900: None, 901: ""}
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 120, 2)], "doc_id long, quality int, toxic int")
+    whole = sorted(kneser_ney.judge_quality(documents(spark, texts.items()), labels).collect())
+    for name, value in {"PART_CHARACTERS": 1, "MOST_PARTS": 2, "PART_PAIRS": 1, "MOST_SCORED_PARTS": 3}.items():
+        monkeypatch.setattr(kneser_ney, name, value)
+    assert sorted(kneser_ney.judge_quality(documents(spark, texts.items()), labels).collect()) == whole
+    assert len(whole) == len(texts)
+
+
 def test_language_follows_the_text_and_rejects_empty_ones(spark):
     texts = [(i, " ".join(prose(i, 40, "abcd" if i % 2 else "wxyz")), "en" if i % 2 else "fr", f"h{i % 3}") for i in range(100)]
     texts += [(500, " ".join(prose(1, 40, "wxyz")), None, None), (501, None, "en", "h0"), (502, "", "en", None)]

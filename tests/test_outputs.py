@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from salescope.plans import batch, jobs
-from salescope.plans.outputs import table_location
+from salescope.plans.outputs import set_aside, table_location
 from salescope.sources.csv_io import export_csv, load_csv
 from salescope.sources.tables import read_table
 from tests.conftest import as_bag, data_dir
@@ -94,3 +94,14 @@ def test_batch_queries_that_follow_from_results_equal_their_own_jobs(spark):
         assert as_bag(spark.read.parquet(summary[name]["output_path"]).collect()) == as_bag(batch.BATCH_QUERIES[name](spark, folder).collect()), name
     alone = batch.analytics_batch(spark, folder, {"running_sales": batch.BATCH_QUERIES["running_sales"]}).first()
     assert alone["row_count"] == summary["running_sales"]["row_count"]
+
+
+def test_a_table_set_aside_is_read_back_and_only_its_own_folder_is_deleted(spark):
+    table = spark.range(10).selectExpr("id", "if(id > 4, null, cast(id as string)) as name")
+    first, delete_first = set_aside(table)
+    second, _ = set_aside(table)
+    folder = os.path.dirname(first.inputFiles()[0].removeprefix("file://"))
+    assert as_bag(first.collect()) == as_bag(table.collect())
+    delete_first()
+    assert not os.path.exists(folder)
+    assert as_bag(second.collect()) == as_bag(table.collect())
